@@ -348,3 +348,35 @@ def fact_order_items(spark: SparkSession, folder: str, warehouse: Warehouse | No
     prod = dim_product(spark, folder, w)
     df = star.fact_order_items(_t(spark, folder).order_items, prod)
     return w.replace(df, "star", "fact_order_items", STAR_TABLES["fact_order_items"])
+
+
+# ---------------------------------------------------------------- loads, views and exports
+
+
+def star_schema_load(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    from shoplens.plans.star_load import load_star_schema
+
+    return load_star_schema(_t(spark, folder).as_dict(), warehouse or Warehouse(spark))
+
+
+def raw_load_quarantine(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    from shoplens.plans.raw_load import load_raw_with_quarantine
+
+    return load_raw_with_quarantine(_t(spark, folder).as_dict(), warehouse or Warehouse(spark))
+
+
+def register_views(spark: SparkSession, folder: str) -> DataFrame:
+    from shoplens.plans.views import register_views as register
+
+    return register(spark, _t(spark, folder).as_dict())
+
+
+def export_orders_csv(spark: SparkSession, folder: str, export_dir: str | None = None) -> DataFrame:
+    """Write the orders as a headed CSV folder (replacing an earlier export) and read it back."""
+    from shoplens.schemas import ORDERS
+    from shoplens.sources.csv import read_csv, write_csv
+    from shoplens.sources.storage import shared_work_dir
+
+    target = export_dir or f"{shared_work_dir(spark)}/shoplens-exports/orders_csv"
+    write_csv(_t(spark, folder).orders, target)
+    return read_csv(spark, target, ORDERS)

@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 from shoplens.schemas import TableSpec
 
 
-def _typed(value: Column, dtype: T.DataType) -> Column:
+def typed_value(value: Column, dtype: T.DataType) -> Column:
+    """A text value cast to ``dtype``; NULL when it does not parse."""
     if isinstance(dtype, T.StringType):
         return value
     if isinstance(dtype, (T.IntegerType, T.LongType)):
@@ -34,7 +35,7 @@ def conform_schema(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame
     typed_cols, problems = [], []
     for c in spec.columns:
         raw = F.col(c.name)
-        typed = _typed(raw, c.dtype)
+        typed = typed_value(raw, c.dtype)
         typed_cols.append(typed.alias(c.name))
         if not isinstance(c.dtype, T.StringType):
             problems.append(

@@ -40,7 +40,8 @@ def read_csv_text(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
         .option("multiLine", True)
         .option("encoding", "UTF-8")
         .option("nullValue", "")
-        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     renamed = {c: c.lstrip(BOM).strip() for c in raw.columns}
@@ -66,6 +67,8 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("nullValue", "")
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", TIMESTAMP_WRITE_FORMAT)
         .option("timestampFormat", TIMESTAMP_WRITE_FORMAT)
         .csv(path)
