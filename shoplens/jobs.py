@@ -380,3 +380,27 @@ def export_orders_csv(spark: SparkSession, folder: str, export_dir: str | None =
     target = export_dir or f"{shared_work_dir(spark)}/shoplens-exports/orders_csv"
     write_csv(_t(spark, folder).orders, target)
     return read_csv(spark, target, ORDERS)
+
+
+# ---------------------------------------------------------------- models
+
+
+def step_probability_fit(spark: SparkSession, folder: str) -> DataFrame:
+    from shoplens.operators.models import step_probability_fit as fit
+
+    t = _t(spark, folder)
+    return fit(t.events, t.sessions, t.customers)
+
+
+def segment_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    from shoplens.operators.models import segment_classifier as classify
+
+    t = _t(spark, folder)
+    return classify(t.customers, t.sessions, t.events, t.orders)
+
+
+def purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:
+    from shoplens.operators.models import purchase_propensity as score
+
+    t = _t(spark, folder)
+    return score(t.sessions, t.events, t.customers)
