@@ -98,15 +98,16 @@ def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     return F.timestamp_diff("SECOND", _col(earlier), _col(later)).cast("bigint")
 
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def as_instant(wall_clock: Column | str) -> Column:
     """A wall-clock ``TIMESTAMP_NTZ`` as the instant with the same reading in UTC, for operators
     that need an instant (event-time watermarks); independent of the session time zone."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH, _col(wall_clock)))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), _col(wall_clock)))
 
 
 def as_wall_clock(instant: Column | str) -> Column:
     """Inverse of :func:`as_instant`."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), _EPOCH)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), _epoch())

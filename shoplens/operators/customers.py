@@ -225,3 +225,21 @@ ENRICH_SESSIONS_SQL = """
 WITH seg AS (SELECT customer_id, max(customer_segment) AS customer_segment FROM shop_customers
              WHERE customer_id IS NOT NULL GROUP BY customer_id)
 SELECT DISTINCT s.*, seg.customer_segment FROM shop_sessions s LEFT JOIN seg ON seg.customer_id = s.customer_id"""
+
+
+def _conflicting_customers_sql() -> str:
+    attrs = ["name", "email", "birth_date", "city", "state", "signup_date", "customer_segment"]
+    counts = ",\n       ".join(
+        f"count(DISTINCT {a}) + max(CASE WHEN {a} IS NULL THEN 1 ELSE 0 END) AS n_{a}" for a in attrs
+    )
+    flags = ", ".join(f"CASE WHEN n_{a} > 1 THEN '{a}' END" for a in attrs)
+    return f"""
+WITH d AS (SELECT DISTINCT * FROM shop_customers WHERE customer_id IS NOT NULL),
+g AS (SELECT customer_id, count(*) AS versions,
+       {counts}
+      FROM d GROUP BY customer_id HAVING count(*) >= 2)
+SELECT customer_id, CAST(versions AS BIGINT) AS versions, list_sort(list_filter([{flags}], lambda x: x IS NOT NULL)) AS columns
+FROM g"""
+
+
+CONFLICTING_CUSTOMERS_SQL = _conflicting_customers_sql()

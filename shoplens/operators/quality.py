@@ -436,3 +436,62 @@ FROM shop_orders o JOIN l ON l.order_id = o.order_id WHERE o.subtotal <> l.line_
 UNION ALL
 SELECT o.order_id, 'line_arithmetic', CAST(b.e AS DECIMAL(20,2)), CAST(b.rec AS DECIMAL(20,2))
 FROM shop_orders o JOIN bad b ON b.order_id = o.order_id AND b.r = 1"""
+
+
+def _quality_report_sql() -> str:
+    def in_parent(col: str, parent: str, key: str) -> str:
+        return (
+            f"CASE WHEN {col} IS NULL THEN NOT EXISTS (SELECT 1 FROM {parent} WHERE {key} IS NULL) "
+            f"ELSE {col} NOT IN (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL) END"
+        )
+
+    def unique(table: str, col: str) -> str:
+        return f"SELECT count(*) - count(DISTINCT {col}) - CASE WHEN count(*) > count({col}) THEN 1 ELSE 0 END FROM {table}"
+
+    def failing(table: str, pred: str) -> str:
+        return f"SELECT count(*) FILTER (WHERE NOT coalesce({pred}, false)) FROM {table}"
+
+    def orphans(table: str, col: str, parent: str, key: str) -> str:
+        return f"SELECT count(*) FILTER (WHERE {in_parent(col, parent, key)}) FROM {table}"
+
+    body = {
+        "DQ01": unique("shop_customers", "customer_id"),
+        "DQ02": "SELECT count(*) - count(customer_id) FROM shop_customers",
+        "DQ03": unique("shop_products", "product_id"),
+        "DQ04": failing("shop_products", "price > 0"),
+        "DQ05": failing("shop_products", "stock >= 0"),
+        "DQ06": unique("shop_sessions", "session_id"),
+        "DQ07": orphans("shop_sessions", "customer_id", "shop_customers", "customer_id"),
+        "DQ08": failing("shop_sessions", "session_start <= TIMESTAMP '2025-07-01 00:00:00'"),
+        "DQ09": unique("shop_events", "event_id"),
+        "DQ10": orphans("shop_events", "session_id", "shop_sessions", "session_id"),
+        "DQ11": orphans("shop_events", "customer_id", "shop_customers", "customer_id"),
+        "DQ12": "SELECT abs((SELECT count(*) FROM shop_orders) - (SELECT count(*) FROM shop_events WHERE event_type = 'purchase'))",
+        "DQ13": unique("shop_orders", "order_id"),
+        "DQ14": orphans("shop_orders", "session_id", "shop_sessions", "session_id"),
+        "DQ15": orphans("shop_orders", "customer_id", "shop_customers", "customer_id"),
+        "DQ16": failing("shop_orders", "total_amount >= 0"),
+        "DQ17": unique("shop_order_items", "order_item_id"),
+        "DQ18": orphans("shop_order_items", "order_id", "shop_orders", "order_id"),
+        "DQ19": orphans("shop_order_items", "product_id", "shop_products", "product_id"),
+        "DQ20": failing("shop_order_items", "quantity > 0"),
+        "DQ21": unique("shop_searches", "search_id"),
+        "DQ22": orphans("shop_searches", "session_id", "shop_sessions", "session_id"),
+        "DQ23": "SELECT count(*) FROM shop_searches WHERE clicked_product_id IS NOT NULL AND clicked_product_id NOT IN "
+        "(SELECT product_id FROM shop_products WHERE product_id IS NOT NULL)",
+        "DQ24": failing("shop_searches", "results_count >= 0"),
+    }
+    rows = [
+        f"SELECT '{c.check_id}' AS check_id, '{c.table}' AS table_name, '{c.description}' AS description, "
+        f"CAST(({body[c.check_id]}) AS BIGINT) AS violations"
+        for c in CHECKS
+    ]
+    return "WITH r AS (\n" + "\nUNION ALL\n".join(rows) + "\n)\nSELECT *, violations = 0 AS passed FROM r"
+
+
+QUALITY_REPORT_SQL = _quality_report_sql()
+
+QUALITY_SUMMARY_SQL = f"""
+WITH r AS ({QUALITY_REPORT_SQL}),
+g AS (SELECT CAST(count(*) FILTER (WHERE passed) AS BIGINT) AS passed, CAST(count(*) AS BIGINT) AS total FROM r)
+SELECT passed, total, total - passed AS failed, CASE WHEN total = passed THEN 'PASSED' ELSE 'FAILED' END AS status FROM g"""
