@@ -147,6 +147,20 @@ def load_raw_with_quarantine(
     ``table_name, key_value, reason`` once per rejected row and reason.
     """
     judged = with_key_reasons({n: with_length_reasons(df, specs[n]) for n, df in tables.items()}, specs)
+    return _publish_with_quarantine(judged, warehouse, specs)
+
+
+def load_landing_with_quarantine(
+    spark: SparkSession, landing_dir: str, warehouse: Warehouse, specs: dict[str, TableSpec] = RAW_TABLES
+) -> DataFrame:
+    """Like :func:`load_raw_with_quarantine`, reading the landing CSV files; values that do not
+    parse are rejected too."""
+    texts = read_landing_tables(spark, landing_dir, specs)
+    judged = with_key_reasons({n: with_value_reasons(t, specs[n]) for n, t in texts.items()}, specs)
+    return _publish_with_quarantine(judged, warehouse, specs)
+
+
+def _publish_with_quarantine(judged: dict[str, DataFrame], warehouse: Warehouse, specs: dict[str, TableSpec]) -> DataFrame:
     staged = _stage(warehouse, judged, "raw_staging")
     quarantine = None
     for name, df in staged.items():
@@ -161,4 +175,4 @@ def load_raw_with_quarantine(
     report = _report(staged)
     return report.select(
         "table_name", "rows", (F.col("rows") - F.col("rejected")).alias("loaded"), F.col("rejected").alias("quarantined")
-    )
+    )
\ No newline at end of file

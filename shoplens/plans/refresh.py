@@ -1,6 +1,9 @@
 """The nightly batch: landing CSV files → raw layer → star schema → quality report → KPI views.
 
-Every step replaces whole tables, so it can be repeated safely.  Finished steps are appended to
+Every step replaces whole tables, so it can be repeated safely.  The raw layer is loaded either
+strictly (all or nothing: any rejected row stops the batch and leaves the earlier tables in
+place) or with a quarantine (valid rows are published, rejected rows kept with their reasons, and
+the batch goes on).  Finished steps are appended to
 a run log in the warehouse; rerunning with the same ``run_id`` after a failure skips the steps
 that already finished and resumes at the first that did not.  The views are session objects and
 are registered on every run.
@@ -14,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators.quality import quality_report
-from shoplens.plans.raw_load import load_raw_all_or_nothing
+from shoplens.plans.raw_load import load_landing_with_quarantine, load_raw_all_or_nothing
 from shoplens.plans.star_load import load_star_schema
 from shoplens.plans.views import register_views
 from shoplens.schemas import RAW_TABLES
@@ -41,12 +44,22 @@ def raw_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 
 def nightly_refresh(
-    spark: SparkSession, landing_dir: str, warehouse: Warehouse, run_id: str, as_of: dt.date, fail_at: str | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse: Warehouse,
+    run_id: str,
+    as_of: dt.date,
+    fail_at: str | None = None,
+    raw_mode: str = "strict",
 ) -> DataFrame:
     """Run (or resume) the nightly batch and return ``step, status`` for each step.
 
-    ``fail_at`` names a step that raises before it runs, to exercise a restart.
+    ``raw_mode`` is ``"strict"`` or ``"quarantine"``; in quarantine mode the raw step's status is
+    ``quarantined`` when some rows were set aside.  ``fail_at`` names a step that raises before
+    it runs, to exercise a restart.
     """
+    if raw_mode not in ("strict", "quarantine"):
+        raise ValueError(f"raw_mode must be 'strict' or 'quarantine', not {raw_mode!r}")
     done = _finished_steps(spark, warehouse, run_id)
     statuses = []
     for step in STEPS:
@@ -55,6 +68,12 @@ def nightly_refresh(
             continue
         if step == fail_at:
             raise RuntimeError(f"nightly refresh stopped before step {step}")
+        if step == "raw_layer" and raw_mode == "quarantine":
+            report = load_landing_with_quarantine(spark, landing_dir, warehouse)
+            set_aside = sum(r["quarantined"] for r in report.select("quarantined").collect())
+            _log(spark, warehouse, run_id, step, "done")
+            statuses.append((step, "quarantined" if set_aside else "done"))
+            continue
         if step == "raw_layer":
             report = load_raw_all_or_nothing(spark, landing_dir, warehouse)
             if not all(r["loaded"] for r in report.select("loaded").collect()):

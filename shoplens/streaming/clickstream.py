@@ -4,9 +4,10 @@ delivery, processed in arrival order).
 * :func:`ingest_events` appends each event id once to the raw events table.  Deduplication state
   is keyed by event id and checkpointed, and the Parquet file sink commits each batch through its
   own log, so a stop and restart neither loses nor repeats a row.
-* :func:`hourly_event_counts`, :func:`daily_funnel` and :func:`hourly_order_revenue` keep
-  aggregates whose deduplication state is bounded by a 30-day event-time watermark, so events up
-  to 30 days late still count.  Each batch replaces the result table with the complete
+* :func:`hourly_event_counts` and :func:`daily_funnel` keep aggregates whose deduplication
+  state is bounded by a 30-day event-time watermark, so events up to 30 days late still count.
+  :func:`hourly_order_revenue` needs no deduplication (order ids are unique) and counts every
+  order however late.  Each batch replaces the result table with the complete
   aggregate, which makes a replayed batch harmless.
 
 All jobs take an explicit checkpoint folder, which must be on shared storage.
@@ -121,15 +122,13 @@ def daily_funnel(spark: SparkSession, source_dir: str, target_dir: str, checkpoi
 
 
 def hourly_order_revenue_plan(orders: DataFrame) -> DataFrame:
-    """Per hour of order time: distinct orders, completed orders and revenue."""
-    o = (
-        orders.where(F.col("order_timestamp").isNotNull())
-        .withColumn("_t", as_instant("order_timestamp"))
-        .withWatermark("_t", LATENESS)
-    )
-    distinct = o.dropDuplicates(["order_id", "_t"])
+    """Per hour of order time: orders, completed orders and revenue.
+
+    Order ids are unique, so no deduplication state is kept; the only state is one row per hour
+    window, which stays small however late an order arrives, so late orders always count."""
+    o = orders.where(F.col("order_timestamp").isNotNull()).withColumn("_t", as_instant("order_timestamp"))
     w = F.window("_t", "1 hour")
-    agg = distinct.groupBy(w.alias("w")).agg(
+    agg = o.groupBy(w.alias("w")).agg(
         F.count(F.lit(1)).cast("bigint").alias("orders"),
         F.count_if(F.col("order_status") == "completed").cast("bigint").alias("completed_orders"),
         F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(20,2)").alias("revenue"),
