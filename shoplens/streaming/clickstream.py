@@ -22,6 +22,16 @@ from shoplens.functions.expressions import FUNNEL_STEPS, as_instant, as_wall_clo
 from shoplens.schemas import EVENTS, ORDERS
 
 LATENESS = "30 days"
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _state_on_disk(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB rather than executor memory, unless the session names a
+    provider.  Exactly-once ingest holds one entry per event id ever seen, which outgrows memory
+    long before it outgrows disk; RocksDB state is still checkpointed to the shared folder."""
+    if spark.conf.get(STATE_PROVIDER_KEY, None) is None:
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
 
 
 def read_stream(spark: SparkSession, source_dir: str, schema, files_per_batch: int | None = 1) -> DataFrame:
@@ -48,6 +58,7 @@ def ingest_events(
     ``max_batches`` stops after that many batches (to simulate an interrupted run); the next call
     with the same checkpoint resumes where it stopped.
     """
+    _state_on_disk(spark)
     stream = read_stream(spark, source_dir, EVENTS.schema, files_per_batch).dropDuplicates(["event_id"])
     writer = (
         stream.writeStream.format("parquet")
@@ -70,6 +81,7 @@ def ingest_events(
 
 
 def _complete_into(result: DataFrame, target_dir: str, checkpoint_dir: str) -> None:
+    _state_on_disk(result.sparkSession)
     def publish(batch: DataFrame, _batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(target_dir)
 
