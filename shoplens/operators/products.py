@@ -212,8 +212,18 @@ def out_of_stock_demand(products: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def product_co_views(events: DataFrame) -> DataFrame:
-    """Unordered pairs of products viewed in the same session, with the number of sessions."""
+# Products per session handled by one join task; larger sessions are split into chunks.
+CO_VIEW_CHUNK = 1000
+
+
+def product_co_views(events: DataFrame, chunk: int = CO_VIEW_CHUNK) -> DataFrame:
+    """Unordered pairs of products viewed in the same session, with the number of sessions.
+
+    A session viewing ``k`` products is split into ``ceil(k / chunk)`` parts by product hash, and
+    every part is joined with every part of the same session, so a session that views a large
+    share of the catalogue is spread over many tasks instead of producing all its pairs in one.
+    Each unordered pair meets once in each orientation; ``product_a < product_b`` keeps one.
+    """
     viewed = (
         events.where(
             (F.col("event_type") == "product_view") & F.col("session_id").isNotNull() & F.col("product_id").isNotNull()
@@ -221,9 +231,17 @@ def product_co_views(events: DataFrame) -> DataFrame:
         .select("session_id", "product_id")
         .distinct()
     )
-    a = viewed.withColumnRenamed("product_id", "product_a")
-    b = viewed.withColumnRenamed("product_id", "product_b")
-    pairs = a.join(b, "session_id").where(F.col("product_a") < F.col("product_b"))
+    sizes = viewed.groupBy("session_id").agg(F.count(F.lit(1)).alias("_k"))
+    parts = F.greatest(F.lit(1), F.ceil(F.col("_k") / F.lit(chunk))).cast("int")
+    chunked = (
+        lookup_join(viewed, sizes, "session_id", "inner")
+        .withColumn("_n", parts)
+        .withColumn("_part", F.pmod(F.xxhash64("product_id"), F.col("_n")).cast("int"))
+    )
+    every_part = F.explode(F.sequence(F.lit(0), F.col("_n") - 1))
+    a = chunked.select("session_id", F.col("product_id").alias("product_a"), F.col("_part").alias("_pa"), every_part.alias("_pb"))
+    b = chunked.select("session_id", F.col("product_id").alias("product_b"), F.col("_part").alias("_pb"), every_part.alias("_pa"))
+    pairs = a.join(b, ["session_id", "_pa", "_pb"]).where(F.col("product_a") < F.col("product_b"))
     return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("sessions"))
 
 

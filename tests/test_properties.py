@@ -195,3 +195,16 @@ def test_parquet_scans_are_pruned(spark, data_root):
     df = jobs.funnel(spark, str(data_root / "sf0.01"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<session_id:string,event_type:string>" in plan
+
+
+@pytest.mark.parametrize("chunk", [1, 2, 5])
+def test_co_views_are_the_same_when_sessions_are_split(spark, data_root, chunk):
+    """Splitting every session into small parts (as a very large session would be) changes
+    nothing in the pair counts."""
+    from shoplens.operators.products import PRODUCT_CO_VIEWS_SQL, product_co_views
+    from shoplens.sources.tables import ShopTables
+
+    folder = data_root / "odd"
+    got = sorted(tuple(r) for r in product_co_views(ShopTables(spark, str(folder)).events, chunk=chunk).collect())
+    want = sorted(tuple(r) for r in duck(folder).execute(PRODUCT_CO_VIEWS_SQL).fetchall())
+    assert got == want
