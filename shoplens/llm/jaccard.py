@@ -26,7 +26,7 @@ from shoplens.llm.words import mix, shingles, text_groups, words_of
 
 _CELL_BITS = 22
 #: Choices for the number of shared prefix n-grams that a document asks for.
-MATCHES = np.array([1, 2, 3, 4, 6, 8, 12, 16])
+MATCHES = np.array([6, 8, 12, 16, 24, 32])
 #: Cost of comparing two documents, in n-gram list entries read.
 COMPARE = 50
 #: Documents of one n-gram's list, or of one family, that are dealt with together.
@@ -51,10 +51,10 @@ def prefix(own: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.ndarra
     ``common`` estimates, for each of the document's n-grams, how many other documents have it."""
     order = np.lexsort((own, common))
     overlap = -(-percent * len(own) // 100)
-    lengths = len(own) - overlap + MATCHES[MATCHES <= overlap]
-    met = np.cumsum(common[order])[lengths - 1]
-    best = int(np.argmin(met + COMPARE * met / MATCHES[: len(lengths)]))
-    return own[order[: lengths[best]]], int(MATCHES[best])
+    matches = np.minimum(MATCHES, overlap)
+    met = np.cumsum(common[order])[len(own) - overlap + matches - 1]
+    best = matches[np.argmin(met + COMPARE * met / matches)]
+    return own[order[: len(own) - overlap + best]], int(best)
 
 
 def _blocks(key: np.ndarray, row: np.ndarray, count: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
