@@ -28,7 +28,7 @@ from shoplens.llm.words import mix, text_groups, words_of
 END = np.uint64(0x9D8F3A5C7B1E2D47)
 #: Names of single words have the highest bit set, those of pairs have not.
 _WORD = np.uint64(1 << 63)
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 6 << 20
 #: The mixture is learnt on every tenth block, or on more of them where there are few.
 HELD_OUT, LEAST_BLOCKS = 10, 8
 #: Classes of first words, by the binary logarithm of their count.

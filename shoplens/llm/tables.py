@@ -134,12 +134,13 @@ def cell_counts(texts: DataFrame, cells_of: Callable[[list[bytes]], np.ndarray],
     size = min(cells, 1 << 12)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(cells, np.int64)
+        total = np.zeros(cells, np.uint32)
         for batch in batches:
             for _, group in text_groups(batch.iloc[:, 0].tolist()):
-                total += np.bincount(cells_of(group), minlength=cells)
-        used = [i for i in range(cells // size) if total[i * size : (i + 1) * size].any()]
-        yield pd.DataFrame({"part": np.array(used, np.int32), "counts": [planes(total[i * size : (i + 1) * size]) for i in used]})
+                np.add.at(total, cells_of(group), np.uint32(1))
+        for low in range(0, cells // size, 64):
+            used = [i for i in range(low, min(low + 64, cells // size)) if total[i * size : (i + 1) * size].any()]
+            yield pd.DataFrame({"part": np.array(used, np.int32), "counts": [planes(total[i * size : (i + 1) * size].astype(np.int64)) for i in used]})
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[int, np.ndarray] = {}

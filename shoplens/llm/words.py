@@ -2,7 +2,7 @@
 
 A batch of texts is taken apart in one pass over its bytes: each word gets a 64-bit hash, so
 counting, joining and comparing words needs no Python object per word. Texts are cut into groups of
-a few megabytes, which bounds the memory of a task however many or long the texts of a batch are;
+about a megabyte, which bounds the memory of a task however many or long the texts of a batch are;
 one very long text forms a group of its own.
 """
 
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-GROUP_BYTES = 2 << 20
+GROUP_BYTES = 1 << 20
 #: Odd multiplier of the polynomial hash, and its inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
