@@ -79,11 +79,11 @@ def date_key(ts: Column | str) -> Column:
 
 
 def normalize_term(term: Column | str) -> Column:
-    """Lower-case a search term, trim white space at the edges and collapse inner runs to one
+    """Lower-case a search term, trim white space (of any script) at the edges and collapse inner runs to one
     blank; accents are kept.  Empty results become NULL."""
     lowered = F.lower(_col(term))
-    trimmed = F.regexp_replace(lowered, r"^\s+|\s+$", "")
-    collapsed = F.regexp_replace(trimmed, r"\s+", " ")
+    trimmed = F.regexp_replace(lowered, r"(?U)^\s+|\s+$", "")
+    collapsed = F.regexp_replace(trimmed, r"(?U)\s+", " ")
     return F.when(collapsed != "", collapsed)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.operators import commerce, customers, products, quality, reports, star, summaries
 from shoplens.schemas import STAR_TABLES
 from shoplens.sources.storage import Warehouse
-from shoplens.sources.tables import ShopTables
+from shoplens.sources.tables import FILE_STEMS, ShopTables
 
 # Default reference days of the dated reports.
 TENURE_AS_OF = dt.date(2025, 1, 1)
@@ -30,18 +30,24 @@ def _t(spark: SparkSession, folder: str) -> ShopTables:
 # ---------------------------------------------------------------- KPI reports
 
 
+def _as_view(name: str, report: DataFrame) -> DataFrame:
+    """``report``, which SQL can then query by ``name``."""
+    report.createOrReplaceTempView(name)
+    return report
+
+
 def executive_overview(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return reports.executive_overview(t.sessions, t.orders, t.customers)
+    return _as_view("vw_executive_overview", reports.executive_overview(t.sessions, t.orders, t.customers))
 
 
 def funnel(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.funnel(_t(spark, folder).events)
+    return _as_view("vw_funnel", reports.funnel(_t(spark, folder).events))
 
 
 def search_performance(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return reports.search_performance(t.searches, t.products)
+    return _as_view("vw_search_performance", reports.search_performance(t.searches, t.products))
 
 
 def normalized_search_performance(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +57,7 @@ def normalized_search_performance(spark: SparkSession, folder: str) -> DataFrame
 
 def channel_performance(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return reports.channel_performance(t.sessions, t.orders)
+    return _as_view("vw_channel_performance", reports.channel_performance(t.sessions, t.orders))
 
 
 def device_performance(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +82,7 @@ def hourly_traffic(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_performance(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return products.product_performance(t.products, t.events, t.orders, t.order_items)
+    return _as_view("vw_product_performance", products.product_performance(t.products, t.events, t.orders, t.order_items))
 
 
 def product_performance_no_fanout(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,7 +194,7 @@ def dedupe_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def row_counts(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return quality.row_counts(t.as_dict(list(quality.ALL_INPUT_TABLES)))
+    return quality.row_counts({FILE_STEMS[name]: df for name, df in t.as_dict(list(quality.ALL_INPUT_TABLES)).items()})
 
 
 def length_violations(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,9 +2,8 @@
 
 A dimension is broadcast only after counting it under a bound (``limit(bound + 1).count()``),
 so what is broadcast never grows past that bound with the data.  Above the bound the join is a
-shuffle join in which the rows of hot keys are spread over several salt buckets and the matching
-dimension rows are copied into each bucket; the hot keys themselves are found by an aggregate
-whose result is capped at a few keys.
+shuffle join in which the rows of a frequent key are dealt to several tasks and the matching
+dimension rows are copied to each; rows without a key stay where they are.
 """
 
 from __future__ import annotations
@@ -14,10 +13,8 @@ from pyspark.sql import functions as F
 
 # Largest dimension, in rows, that is sent to every executor.
 BROADCAST_ROW_LIMIT = 1_000_000
-# A key is hot when it holds more than this share of the probe side's rows.
-HOT_KEY_SHARE = 0.01
-MAX_HOT_KEYS = 64
-SALT_BUCKETS = 32
+# Rows of one key that a single task joins in a shuffle join.
+ROWS_PER_TASK = 1_000_000
 
 
 def has_at_most(df: DataFrame, rows: int) -> bool:
@@ -25,29 +22,21 @@ def has_at_most(df: DataFrame, rows: int) -> bool:
     return df.limit(rows + 1).count() <= rows
 
 
-def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, max_keys: int = MAX_HOT_KEYS) -> list:
-    """Non-NULL values of ``key`` holding more than ``share`` of the rows (at most ``max_keys``).
-
-    The per-key counts are combined map-side, so a hot key never lands in one task whole.
-    """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = df.count()
-    if total == 0:
-        return []
-    top = counts.where(F.col("_n") > total * share).orderBy(F.desc("_n")).limit(max_keys).collect()
-    return [r[key] for r in top]
-
-
-def _salted_join(
-    big: DataFrame, small: DataFrame, key: str, how: str, hot: list, buckets: int
-) -> DataFrame:
-    hot_lit = F.lit(None) if not hot else F.col(key).isin(hot)
-    # A deterministic salt (a hash of the whole row) so a recomputed task lands rows identically.
-    salt = F.when(hot_lit, F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(buckets))).otherwise(F.lit(0))
-    big_s = big.withColumn("_salt", salt.cast("int"))
-    fan = F.when(hot_lit, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    small_s = small.withColumn("_salt", F.explode(fan))
-    return big_s.join(small_s, [key, "_salt"], how).drop("_salt")
+def _dealt_join(big: DataFrame, small: DataFrame, key: str, how: str, rows_per_task: int) -> DataFrame:
+    """Shuffle join that deals each key's rows to as many tasks as they need. Keys with more rows than
+    ``rows_per_task`` are at most ``rows / rows_per_task`` many, so they are broadcast with their shares."""
+    known = big.where(F.col(key).isNotNull())
+    counts = known.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_task)
+    shares = F.broadcast(counts.select(key, F.ceil(F.col("_n") / rows_per_task).cast("int").alias("_shares")))
+    of = F.coalesce("_shares", F.lit(1))
+    # A hash of the whole row, so a recomputed task deals its rows as before.
+    row = F.xxhash64(*[F.col(c) for c in big.columns])
+    dealt = known.join(shares, key, "left").withColumn("_share", F.pmod(row, of).cast("int")).drop("_shares")
+    copies = small.join(shares, key, "left").withColumn("_share", F.explode(F.sequence(F.lit(0), of - 1))).drop("_shares")
+    joined = dealt.join(copies, [key, "_share"], how).drop("_share")
+    if how == "inner":
+        return joined
+    return joined.unionByName(big.where(F.col(key).isNull()), allowMissingColumns=True)
 
 
 def lookup_join(
@@ -56,19 +45,17 @@ def lookup_join(
     key: str,
     how: str = "left",
     broadcast_limit: int = BROADCAST_ROW_LIMIT,
-    salt_buckets: int = SALT_BUCKETS,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """Join a probe table to a lookup table on ``key`` without a straggler task.
+    """Join (``left`` or ``inner``) a probe table to a lookup table on ``key`` without a straggler task.
 
-    ``small`` is broadcast when it is proven to hold at most ``broadcast_limit`` rows; otherwise
-    hot keys of ``big`` are salted across ``salt_buckets`` shuffle partitions.
+    ``small`` is broadcast when it is proven to hold at most ``broadcast_limit`` rows. Otherwise rows are
+    shuffled by key, and a key's rows are spread so that no task gets more than about ``rows_per_task`` of
+    them. Rows with a NULL key match nothing and are not shuffled.
     """
     if has_at_most(small, broadcast_limit):
         return big.join(F.broadcast(small), key, how)
-    hot = hot_keys(big, key)
-    if not hot:
-        return big.join(small, key, how)
-    return _salted_join(big, small, key, how, hot, salt_buckets)
+    return _dealt_join(big, small, key, how, rows_per_task)
 
 
 def one_row(*parts: DataFrame) -> DataFrame:

@@ -199,19 +199,23 @@ EARLY_EVENTS = 3
 
 def session_features(sessions: DataFrame, events: DataFrame, customers: DataFrame, early: int = EARLY_EVENTS) -> DataFrame:
     """Per session: segment, device, traffic source, counts by type among its first ``early``
-    events (by time, then id) and whether it purchased."""
+    events before any purchase (by time, then id) and whether it purchased."""
     s = sessions.dropDuplicates(["session_id"]).select("session_id", "customer_id", "device", "traffic_source")
     segments = one_row_per_key(customers, "customer_id", ["customer_segment"]).withColumn("segment", canonical_segment())
     s = lookup_join(s, segments.select("customer_id", "segment"), "customer_id")
     e = distinct_events(events, None, ["session_id", "event_type", "event_timestamp"]).where(F.col("session_id").isNotNull())
+    bought = e.groupBy("session_id").agg(
+        F.max((F.col("event_type") == "purchase").cast("int")).alias("purchased"),
+        F.min(F.when(F.col("event_type") == "purchase", F.struct("event_timestamp", "event_id"))).alias("_bought"),
+    )
+    before = F.col("_bought").isNull() | (F.struct("event_timestamp", "event_id") < F.col("_bought"))
     first = top_k_per_group(
-        e, ["session_id"], [F.col("event_timestamp").asc_nulls_first(), F.col("event_id").asc()], early, "_r"
+        e.join(bought, "session_id").where(before).drop("purchased", "_bought"), ["session_id"], [F.col("event_timestamp").asc_nulls_first(), F.col("event_id").asc()], early, "_r"
     )
     counts = first.groupBy("session_id").agg(
         *[F.count_if(F.col("event_type") == k).alias(f"early_{k}") for k in ("page_view", "product_view", "add_to_cart")]
     )
-    bought = e.groupBy("session_id").agg(F.max((F.col("event_type") == "purchase").cast("int")).alias("purchased"))
-    counts = bought.join(counts, "session_id", "left")
+    counts = bought.drop("_bought").join(counts, "session_id", "left")
     out = s.join(counts, "session_id", "left").fillna(0, ["purchased", "early_page_view", "early_product_view", "early_add_to_cart"])
     return out.fillna("unknown", ["segment", "device", "traffic_source"])
 

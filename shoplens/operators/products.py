@@ -55,7 +55,7 @@ def line_totals_per_product(order_items: DataFrame) -> DataFrame:
 
 
 def _with_product_keys(products: DataFrame) -> DataFrame:
-    return dense_keys(products, ["product_id"], "product_key")
+    return dense_keys(products, ["product_id"], "product_key").withColumn("product_key", F.col("product_key").cast("int"))
 
 
 def product_performance(products: DataFrame, events: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:

@@ -281,7 +281,7 @@ def length_violations(tables: dict[str, DataFrame], specs: dict[str, TableSpec]
 
 
 def order_amount_checks(orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    """Orders whose amounts break the pricing arithmetic or disagree with their lines:
+    """Orders whose amounts break the pricing arithmetic or disagree with their lines (where all of these have a total):
     ``order_id, rule, expected, recorded``."""
     out_type = "decimal(20,2)"
     o = orders
@@ -298,7 +298,7 @@ def order_amount_checks(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     arithmetic = rules.select("order_id", F.explode(F.array_compact("r")).alias("x")).select("order_id", "x.*")
 
     lines = order_items.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
-        F.sum("line_total").alias("line_sum"),
+        F.when(F.count("line_total") == F.count(F.lit(1)), F.sum("line_total")).alias("line_sum"),
         F.min(
             F.when(
                 F.col("line_total") != F.col("unit_price") * F.col("quantity"),
@@ -393,9 +393,8 @@ def _length_sql() -> str:
 
 def _row_counts_sql() -> str:
     return "\nUNION ALL\n".join(
-        f"SELECT '{n}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM "
-        f"{'checkout_terms' if n == 'checkout_terms' else 'shop_' + n}"
-        for n in ALL_INPUT_TABLES
+        f"SELECT '{stored}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {stored}"
+        for stored in ("checkout_terms" if n == "checkout_terms" else f"shop_{n}" for n in ALL_INPUT_TABLES)
     )
 
 
@@ -419,7 +418,8 @@ UNION ALL
 SELECT event_id, session_id, 'future', NULL FROM e WHERE event_timestamp > TIMESTAMP '2025-07-01 00:00:00'"""
 
 ORDER_AMOUNT_CHECKS_SQL = """
-WITH l AS (SELECT order_id, sum(line_total) AS line_sum FROM shop_order_items GROUP BY order_id),
+WITH l AS (SELECT order_id, sum(line_total) AS line_sum FROM shop_order_items GROUP BY order_id
+      HAVING count(line_total) = count(*)),
 bad AS (SELECT order_id, unit_price * quantity AS e, line_total AS rec,
                row_number() OVER (PARTITION BY order_id ORDER BY order_item_id COLLATE "C") AS r
         FROM shop_order_items WHERE line_total <> unit_price * quantity)

@@ -40,9 +40,9 @@ def _ranged(df: DataFrame, order: list[Column], partitions: int | None) -> DataF
 
 
 def dense_keys(
-    df: DataFrame, order: list[str | Column], name: str, partitions: int | None = None
+    df: DataFrame, order: list[str | Column], name: str, partitions: int | None = None, first: int = 1
 ) -> DataFrame:
-    """Add an int column ``name`` numbering the rows 1..n in ``order`` (ascending, NULLs first).
+    """Add a bigint column ``name`` numbering the rows from ``first`` on in ``order`` (ascending, NULLs first).
 
     The order must be total (ties broken) for the numbering to be reproducible.
     """
@@ -56,7 +56,7 @@ def dense_keys(
         else F.lit(0)
     )
     offset = _offsets_expr([(r[_PART], r["n"]) for r in stats], _PART)
-    key = (offset + (F.col(_POS) - first_pos) + 1).cast("int")
+    key = (offset + (F.col(_POS) - first_pos) + first).cast("bigint")
     return tagged.withColumn(name, key).drop(_PART, _POS)
 
 

@@ -31,12 +31,12 @@ def dim_customer(customers: DataFrame) -> DataFrame:
     """Customer dimension: one row per customer id, keyed 1..n in id order, without e-mail."""
     attrs = [c for c in DIM_CUSTOMER.column_names if c not in ("customer_key", "customer_id")]
     rows = one_row_per_key(customers, "customer_id", attrs)
-    return dense_keys(rows, ["customer_id"], "customer_key").select(*DIM_CUSTOMER.column_names)
+    return dense_keys(rows, ["customer_id"], "customer_key").withColumn("customer_key", F.col("customer_key").cast("int")).select(*DIM_CUSTOMER.column_names)
 
 
 def dim_product(products: DataFrame) -> DataFrame:
     """Product dimension: every catalogue row, keyed 1..n in product id order."""
-    return dense_keys(products, ["product_id"], "product_key").select(*DIM_PRODUCT.column_names)
+    return dense_keys(products, ["product_id"], "product_key").withColumn("product_key", F.col("product_key").cast("int")).select(*DIM_PRODUCT.column_names)
 
 
 def activity_bounds(sessions: DataFrame, events: DataFrame, searches: DataFrame, orders: DataFrame) -> DataFrame:

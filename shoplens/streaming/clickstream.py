@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from shoplens.functions.expressions import FUNNEL_STEPS, as_instant, as_wall_clock
 from shoplens.schemas import EVENTS, ORDERS
 
-LATENESS = "30 days"
+# Events up to 30 days late count, so state outlives the thirtieth day.
+LATENESS = "30 days 1 minute"
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
