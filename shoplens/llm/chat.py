@@ -60,13 +60,11 @@ def best_ways(messages: DataFrame, tree: str, keep: int = 1) -> DataFrame:
     steps, open_before = [step], None
     while (still_open := step.where(F.col("up").isNotNull()).count()) and still_open != open_before:
         above = step.select("_tree", F.col("message").alias("up"), F.col("up").alias("_up"), F.col("score").alias("_s"), F.col("depth").alias("_d"))
-        step = kept(
-            step.join(above, ["_tree", "up"], "left").select(
-                "_tree", "message", F.col("_up").alias("up"),
-                (F.col("score") + F.coalesce("_s", F.lit(0.0))).alias("score"),
-                (F.col("depth") + F.coalesce("_d", F.lit(0))).alias("depth"),
-            )
+        reached = step.where(F.col("up").isNotNull()).join(above, ["_tree", "up"]).select(
+            "_tree", "message", F.col("_up").alias("up"),
+            (F.col("score") + F.col("_s")).alias("score"), (F.col("depth") + F.col("_d")).alias("depth"),
         )
+        step = kept(step.where(F.col("up").isNull()).unionByName(reached))
         steps.append(step)
         open_before = still_open
     answered = nodes.where(F.col("parent").isNotNull()).select("_tree", F.col("parent").alias("message"))
