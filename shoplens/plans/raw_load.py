@@ -4,7 +4,8 @@ Every row is judged by four rules: its first column is NULL, its first-column va
 more than one row, a text value exceeds its declared length (or a value does not parse), or a
 non-NULL reference is absent from the parent table's first column.  The judged tables are
 staged once in the warehouse, so the report and the published tables come from one
-materialisation and the reference joins are not recomputed.
+materialisation and the reference joins are not recomputed.  All raw tables change together: a
+write that fails leaves every earlier table as it was.
 
 * :func:`load_raw_all_or_nothing` publishes the seven raw tables only when no row is rejected;
   otherwise the previous tables stay untouched and readable.
@@ -14,7 +15,9 @@ materialisation and the reference joins are not recomputed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,11 +98,8 @@ def with_key_reasons(tables: dict[str, DataFrame], specs: dict[str, TableSpec] =
     return out
 
 
-def _stage(warehouse: Warehouse, judged: dict[str, DataFrame], run_layer: str) -> dict[str, DataFrame]:
-    return {name: warehouse.replace(df, run_layer, name) for name, df in judged.items()}
-
-
-def _report(staged: dict[str, DataFrame]) -> DataFrame:
+def _report(staged: dict[str, DataFrame]) -> list[Row]:
+    """Rows and rejected rows of each table."""
     parts = [
         df.agg(
             F.count(F.lit(1)).cast("bigint").alias("rows"),
@@ -110,7 +110,7 @@ def _report(staged: dict[str, DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.collect()
 
 
 def read_landing_tables(spark: SparkSession, landing_dir: str, specs: dict[str, TableSpec] = RAW_TABLES) -> dict[str, DataFrame]:
@@ -128,12 +128,13 @@ def load_raw_all_or_nothing(
     """
     texts = read_landing_tables(spark, landing_dir, specs)
     judged = with_key_reasons({n: with_value_reasons(t, specs[n]) for n, t in texts.items()}, specs)
-    staged = _stage(warehouse, judged, "raw_staging")
-    report = _report(staged).collect()
-    ok = all(r["rejected"] == 0 for r in report)
-    if ok:
-        for name, df in staged.items():
-            warehouse.replace(df.drop(REASONS), "raw", name, specs[name])
+    with warehouse.staged(judged) as staged:
+        report = _report(staged)
+        ok = all(r["rejected"] == 0 for r in report)
+        if ok:
+            with warehouse.replacing("raw") as put:
+                for name, df in staged.items():
+                    put(df.drop(REASONS), name, specs[name])
     rows = [(r["table_name"], r["rows"], r["rejected"], ok) for r in report]
     return spark.createDataFrame(rows, "table_name string, rows bigint, rejected bigint, loaded boolean")
 
@@ -161,18 +162,16 @@ def load_landing_with_quarantine(
 
 
 def _publish_with_quarantine(judged: dict[str, DataFrame], warehouse: Warehouse, specs: dict[str, TableSpec]) -> DataFrame:
-    staged = _stage(warehouse, judged, "raw_staging")
-    quarantine = None
-    for name, df in staged.items():
-        warehouse.replace(df.where(F.size(REASONS) == 0).drop(REASONS), "raw", name, specs[name])
-        bad = df.where(F.size(REASONS) > 0).select(
-            F.lit(name).alias("table_name"),
-            F.col(specs[name].key).cast("string").alias("key_value"),
-            F.explode(REASONS).alias("reason"),
-        )
-        quarantine = bad if quarantine is None else quarantine.unionByName(bad)
-    warehouse.replace(quarantine, "raw", "quarantine")
-    report = _report(staged)
-    return report.select(
-        "table_name", "rows", (F.col("rows") - F.col("rejected")).alias("loaded"), F.col("rejected").alias("quarantined")
-    )
\ No newline at end of file
+    spark = warehouse.spark
+    with warehouse.staged(judged) as staged, warehouse.replacing("raw") as put:
+        rejects = []
+        for name, df in staged.items():
+            put(df.where(F.size(REASONS) == 0).drop(REASONS), name, specs[name])
+            rejects.append(df.where(F.size(REASONS) > 0).select(
+                F.lit(name).alias("table_name"),
+                F.col(specs[name].key).cast("string").alias("key_value"),
+                F.explode(REASONS).alias("reason"),
+            ))
+        put(reduce(DataFrame.unionByName, rejects), "quarantine")
+        rows = [(r["table_name"], r["rows"], r["rows"] - r["rejected"], r["rejected"]) for r in _report(staged)]
+    return spark.createDataFrame(rows, "table_name string, rows bigint, loaded bigint, quarantined bigint")

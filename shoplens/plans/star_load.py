@@ -1,7 +1,8 @@
 """Rebuilding the star schema from the raw tables.
 
 Dimensions are written first and read back, so each fact joins the stored dimension rather than
-recomputing it; every table is replaced as a whole, so a rerun gives identical tables.
+recomputing it; all tables are replaced together, so a rerun gives identical tables and a failed
+run changes none.
 """
 
 from __future__ import annotations
@@ -20,19 +21,19 @@ def load_star_schema(raw: dict[str, DataFrame], warehouse: Warehouse) -> DataFra
     """Build and write the three dimensions, then the five facts; return ``table_name,
     row_count`` of each star table as written."""
     spark = next(iter(raw.values())).sparkSession
-    warehouse.create_layer(LAYER, list(STAR_TABLES.values()))
-
-    def put(name: str, df: DataFrame) -> DataFrame:
-        return warehouse.replace(df, LAYER, name, STAR_TABLES[name])
-
-    dim_c = put("dim_customer", star.dim_customer(raw["customers"]))
-    dim_p = put("dim_product", star.dim_product(raw["products"]))
-    put("dim_date", star.dim_date(raw["sessions"], raw["events"], raw["searches"], raw["orders"]))
-    put("fact_sessions", star.fact_sessions(raw["sessions"], dim_c))
-    put("fact_events", star.fact_events(raw["events"], dim_c, dim_p))
-    put("fact_searches", star.fact_searches(raw["searches"], dim_c, dim_p))
-    put("fact_orders", star.fact_orders(raw["orders"], dim_c))
-    put("fact_order_items", star.fact_order_items(raw["order_items"], dim_p))
+    with warehouse.replacing(LAYER) as replace:
+
+        def put(name: str, df: DataFrame) -> DataFrame:
+            return replace(df, name, STAR_TABLES[name])
+
+        dim_c = put("dim_customer", star.dim_customer(raw["customers"]))
+        dim_p = put("dim_product", star.dim_product(raw["products"]))
+        put("dim_date", star.dim_date(raw["sessions"], raw["events"], raw["searches"], raw["orders"]))
+        put("fact_sessions", star.fact_sessions(raw["sessions"], dim_c))
+        put("fact_events", star.fact_events(raw["events"], dim_c, dim_p))
+        put("fact_searches", star.fact_searches(raw["searches"], dim_c, dim_p))
+        put("fact_orders", star.fact_orders(raw["orders"], dim_c))
+        put("fact_order_items", star.fact_order_items(raw["order_items"], dim_p))
     return star_row_counts(spark, warehouse)
 
 

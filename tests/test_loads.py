@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fixture_tables import TEXT
 from shoplens import jobs
-from shoplens.plans.raw_load import load_raw_with_quarantine
+from shoplens.plans.raw_load import load_raw_all_or_nothing, load_raw_with_quarantine
 from shoplens.schemas import ORDERS, RAW_TABLES
 from shoplens.sources.csv import BOM, read_csv
 from shoplens.sources.storage import Warehouse
@@ -86,6 +86,50 @@ def test_quarantine_keeps_valid_rows_and_explains_rejects(spark, data_root, tmp_
     assert published.groupBy("customer_id").count().where("count > 1").count() == 0
 
 
+def _write_landing(folder, **texts) -> str:
+    folder.mkdir()
+    for name, text in {**TEXT, **texts}.items():
+        (folder / f"{name}.csv").write_text(text, encoding="utf-8")
+    return str(folder)
+
+
+def test_strict_load_replaces_all_tables_or_none(spark, tmp_path, monkeypatch):
+    wh = Warehouse(spark, root=str(tmp_path / "wh"), prefix="t_atomic")
+    clean = _write_landing(tmp_path / "clean")
+    report = {r["table_name"]: tuple(r)[1:] for r in load_raw_all_or_nothing(spark, clean, wh).collect()}
+    assert report["customers"] == (3, 0, True) and report["events"] == (12, 0, True)
+    before = {name: sorted(wh.read("raw", name).collect(), key=repr) for name in RAW_TABLES}
+
+    # One more customer, and a write that fails at the third table.
+    more = _write_landing(tmp_path / "more", customers=TEXT["customers"] + "C00004,Cliente Quatro,c4@example.com,1990-01-01,Natal,RN,2024-05-01,New\n")
+    store, writes = Warehouse._store, []
+
+    def failing(self, df, path):
+        writes.append(path)
+        if sum("/raw/" in p for p in writes) == 3:
+            raise OSError("made up: the disk is full")
+        return store(self, df, path)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Warehouse, "_store", failing)
+        with pytest.raises(OSError):
+            load_raw_all_or_nothing(spark, more, wh)
+    assert {name: sorted(wh.read("raw", name).collect(), key=repr) for name in RAW_TABLES} == before
+    assert spark.table("t_atomic_raw.customers").count() == 3
+
+    load_raw_all_or_nothing(spark, more, wh)
+    assert wh.read("raw", "customers").count() == spark.table("t_atomic_raw.customers").count() == 4
+    left = {p.name.partition("-")[0] for p in (tmp_path / "wh" / "raw").iterdir()}
+    assert left == {*RAW_TABLES, "_lists"} and len(list((tmp_path / "wh" / "raw").iterdir())) == 8
+
+
+def test_layer_starts_with_empty_tables_and_keeps_filled_ones(spark, tmp_path):
+    wh = Warehouse(spark, root=str(tmp_path / "wh"), prefix="t_layer")
+    wh.replace(spark.createDataFrame([("O1",)], "order_id string"), "raw", "orders")
+    wh.create_layer("raw", list(RAW_TABLES.values()))
+    assert [wh.read("raw", name).count() for name in ("orders", "customers")] == [1, 0]
+
+
 def test_views_answer_sql_with_the_reports(spark, sf):
     sizes = {r["view_name"]: r["row_count"] for r in jobs.register_views(spark, sf).collect()}
     assert set(sizes) == {
