@@ -385,7 +385,7 @@ def export_orders_csv(spark: SparkSession, folder: str, export_dir: str | None =
 
     target = export_dir or f"{shared_work_dir(spark)}/shoplens-exports/orders_csv"
     write_csv(_t(spark, folder).orders, target)
-    return read_csv(spark, target, ORDERS)
+    return read_csv(spark, target, ORDERS, exported=True)
 
 
 # ---------------------------------------------------------------- models

@@ -9,7 +9,7 @@ from fixture_tables import TEXT
 from shoplens import jobs
 from shoplens.plans.raw_load import load_raw_all_or_nothing, load_raw_with_quarantine
 from shoplens.schemas import ORDERS, RAW_TABLES
-from shoplens.sources.csv import BOM, read_csv
+from shoplens.sources.csv import BOM, read_csv, write_csv
 from shoplens.sources.storage import Warehouse
 from shoplens.sources.tables import ShopTables
 
@@ -35,6 +35,29 @@ def test_dirty_orders_survive_a_csv_round_trip(spark, data_root, tmp_path):
     assert _same(back, ShopTables(spark, folder).orders)
 
 
+def test_exports_keep_empty_text_apart_from_null(spark, tmp_path):
+    spec = RAW_TABLES["order_items"]
+    rows = [("OI1", "", None), ("OI2", None, "two\nlines, \"quoted\""), ("OI3", " ", "P1")]
+    df = spark.createDataFrame(rows, "order_item_id string, order_id string, product_id string")
+    rest = [F.lit(None).cast(f.dataType).alias(f.name) for f in spec.schema.fields if f.name not in df.columns]
+    write_csv(df.select("*", *rest), str(tmp_path / "items"))
+    back = read_csv(spark, str(tmp_path / "items"), spec, exported=True)
+    assert sorted(tuple(r) for r in back.select(*df.columns).collect()) == rows
+
+
+def test_large_landing_files_are_split_among_tasks(spark, tmp_path):
+    header, *lines = TEXT["order_items"].strip().split("\n")
+    (tmp_path / "order_items.csv").write_text(BOM + "\n".join([header, *lines * 20_000]), encoding="utf-8")
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512k")
+    try:
+        got = read_csv(spark, str(tmp_path / "order_items.csv"), RAW_TABLES["order_items"])
+        assert got.rdd.getNumPartitions() > 3
+        assert got.where("order_item_id = 'OI1'").count() == 20_000 and got.count() == 80_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+
+
 def test_landing_csv_with_bom_and_reordered_columns(spark, tmp_path):
     header, *lines = TEXT["order_items"].strip().split("\n")
     cols = header.split(",")
