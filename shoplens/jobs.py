@@ -122,6 +122,10 @@ def product_co_views(spark: SparkSession, folder: str) -> DataFrame:
     return products.product_co_views(_t(spark, folder).events)
 
 
+def basket_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return products.basket_pairs(_t(spark, folder).order_items)
+
+
 def product_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return products.product_catalog(_t(spark, folder).products, active_only=False)
 
@@ -250,6 +254,15 @@ def session_engagement(spark: SparkSession, folder: str) -> DataFrame:
     return commerce.session_engagement(_t(spark, folder).events)
 
 
+def time_to_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return commerce.time_to_purchase(t.sessions, t.events, t.customers)
+
+
+def search_refinements(spark: SparkSession, folder: str) -> DataFrame:
+    return commerce.search_refinements(_t(spark, folder).searches)
+
+
 def cart_abandonment(spark: SparkSession, folder: str) -> DataFrame:
     return commerce.cart_abandonment(_t(spark, folder).events)
 

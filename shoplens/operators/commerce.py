@@ -5,14 +5,15 @@ measured per session.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions.expressions import FUNNEL_STEPS, pct, round_cents, seconds_between
+from shoplens.functions.expressions import FUNNEL_STEPS, normalize_term, pct, round_cents, seconds_between
 from shoplens.functions.sqltext import sql_pct
 from shoplens.operators.joins import lookup_join
 from shoplens.operators.products import distinct_events
 from shoplens.operators.ranking import dense_keys
+from shoplens.operators.reports import NORMALIZED_TERM_SQL
 from shoplens.operators.star import one_row_per_key
 
 # Orders whose discounted subtotal reaches this amount ship free.
@@ -232,6 +233,61 @@ def reconcile_purchases_orders(events: DataFrame, orders: DataFrame) -> DataFram
     )
 
 
+def time_to_purchase(sessions: DataFrame, events: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer segment and device, how many seconds pass from session start to the first purchase.
+
+    Sessions without a start, or whose first purchase precedes it, are left out. Percentiles are exact:
+    sessions are counted by second first, so a group is ranked over its distinct durations.
+    """
+    bought = events.where((F.col("event_type") == "purchase") & F.col("session_id").isNotNull()).groupBy("session_id").agg(
+        F.min("event_timestamp").alias("_bought_at")
+    )
+    started = sessions.where(F.col("session_start").isNotNull()).select("session_id", "customer_id", "session_start", "device")
+    timed = started.dropDuplicates(["session_id"]).join(bought, "session_id").where(F.col("_bought_at") >= F.col("session_start"))
+    segments = one_row_per_key(customers, "customer_id", ["customer_segment"])
+    group = ["customer_segment", "device"]
+    counted = (
+        lookup_join(timed, segments, "customer_id")
+        .groupBy(*group, seconds_between("_bought_at", "session_start").alias("_seconds"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    whole = Window.partitionBy(*group)
+    ranked = counted.select(
+        "*", F.sum("_n").over(whole).alias("_all"), F.sum("_n").over(whole.orderBy("_seconds")).alias("_up_to")
+    )
+    at = lambda percent: F.min(F.when(F.col("_up_to") * 100 >= F.col("_all") * percent, F.col("_seconds")))
+    return ranked.groupBy(*group).agg(
+        F.sum("_n").alias("sessions"), F.min("_seconds").alias("min_seconds"),
+        *[at(p).alias(f"p{p}_seconds") for p in (25, 50, 75, 90)],
+        F.max("_seconds").alias("max_seconds"),
+        (F.sum(F.col("_seconds") * F.col("_n")) / F.sum("_n")).alias("mean_seconds"),
+    )
+
+
+def search_refinements(searches: DataFrame) -> DataFrame:
+    """Per session, how often the shopper changed the search term, and how often before any click.
+
+    Terms compare without regard to case and extra blanks. Searches without session, time or term are
+    left out.
+    """
+    known = searches.where(F.col("session_id").isNotNull() & F.col("search_timestamp").isNotNull()).select(
+        "session_id", "search_timestamp", "search_id", normalize_term("search_term").alias("_term"),
+        F.col("clicked_product_id").isNotNull().alias("_click"),
+    ).where(F.col("_term").isNotNull())
+    in_order = Window.partitionBy("session_id").orderBy("search_timestamp", "search_id")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    steps = known.select(
+        "session_id", "_click", (F.col("_term") != F.lag("_term").over(in_order)).alias("_refined"),
+        F.coalesce(F.max("_click").over(earlier), F.lit(False)).alias("_clicked_before"),
+    )
+    return steps.groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("searches"),
+        F.count_if("_refined").alias("refinements"),
+        F.count_if(F.col("_refined") & ~F.col("_clicked_before")).alias("refinements_before_click"),
+        F.max("_click").alias("clicked"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL
 
 SESSION_PURCHASE_SQL = """
@@ -351,3 +407,28 @@ SELECT coalesce(p.session_id, o.session_id) AS session_id, CAST(coalesce(purchas
        CAST(coalesce(orders, 0) - coalesce(purchase_events, 0) AS BIGINT) AS difference
 FROM p FULL JOIN o ON o.session_id = p.session_id
 WHERE coalesce(orders, 0) <> coalesce(purchase_events, 0)"""
+
+TIME_TO_PURCHASE_SQL = """
+WITH seg AS (SELECT customer_id, max(customer_segment) AS customer_segment FROM shop_customers
+             WHERE customer_id IS NOT NULL GROUP BY customer_id),
+bought AS (SELECT session_id, min(event_timestamp) AS at FROM shop_events WHERE event_type = 'purchase' GROUP BY session_id),
+t AS (SELECT DISTINCT s.session_id, seg.customer_segment, s.device,
+             (epoch_us(b.at) - epoch_us(s.session_start)) // 1000000 AS seconds
+      FROM shop_sessions s JOIN bought b USING (session_id) LEFT JOIN seg ON seg.customer_id = s.customer_id
+      WHERE b.at >= s.session_start)
+SELECT customer_segment, device, count(*) AS sessions, min(seconds) AS min_seconds,
+       quantile_disc(seconds, 0.25) AS p25_seconds, quantile_disc(seconds, 0.5) AS p50_seconds,
+       quantile_disc(seconds, 0.75) AS p75_seconds, quantile_disc(seconds, 0.9) AS p90_seconds,
+       max(seconds) AS max_seconds, avg(seconds) AS mean_seconds
+FROM t GROUP BY customer_segment, device"""
+
+SEARCH_REFINEMENTS_SQL = f"""
+WITH k AS (SELECT session_id, search_timestamp, search_id, {NORMALIZED_TERM_SQL} AS term,
+                  clicked_product_id IS NOT NULL AS click
+           FROM shop_searches WHERE session_id IS NOT NULL AND search_timestamp IS NOT NULL),
+o AS (SELECT *, lag(term) OVER w AS previous,
+             coalesce(bool_or(click) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS clicked_before
+      FROM k WHERE term IS NOT NULL WINDOW w AS (PARTITION BY session_id ORDER BY search_timestamp, search_id))
+SELECT session_id, count(*) AS searches, count(*) FILTER (WHERE term <> previous) AS refinements,
+       count(*) FILTER (WHERE term <> previous AND NOT clicked_before) AS refinements_before_click, bool_or(click) AS clicked
+FROM o GROUP BY session_id"""

@@ -7,12 +7,11 @@ product) before any join, so the hot products never meet a join as millions of r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import AMOUNT, pct, ratio_pct
 from shoplens.functions.sqltext import sql_pct, sql_ratio_pct
-from shoplens.operators.joins import lookup_join
 from shoplens.operators.ranking import dense_keys, top_k_per_group
 
 PRODUCT_EVENT_TYPES = ("product_view", "add_to_cart", "purchase")
@@ -212,37 +211,40 @@ def out_of_stock_demand(products: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-# Products per session handled by one join task; larger sessions are split into chunks.
-CO_VIEW_CHUNK = 1000
+# Products per session or order handled by one join task; larger ones are split into chunks.
+PAIR_CHUNK = 1000
 
 
-def product_co_views(events: DataFrame, chunk: int = CO_VIEW_CHUNK) -> DataFrame:
-    """Unordered pairs of products viewed in the same session, with the number of sessions.
+def _products_together(rows: DataFrame, group: str, count_as: str, chunk: int) -> DataFrame:
+    """Unordered pairs of products that share a ``group``, with the number of groups they share.
 
-    A session viewing ``k`` products is split into ``ceil(k / chunk)`` parts by product hash, and
-    every part is joined with every part of the same session, so a session that views a large
-    share of the catalogue is spread over many tasks instead of producing all its pairs in one.
-    Each unordered pair meets once in each orientation; ``product_a < product_b`` keeps one.
+    A group of ``k`` products is split into ``ceil(k / chunk)`` parts by product hash, and every part is
+    joined with every part of the same group, so a group that holds a large share of the catalogue is
+    spread over many tasks instead of producing all its pairs in one. Each unordered pair meets once in
+    each orientation; ``product_a < product_b`` keeps one.
     """
-    viewed = (
-        events.where(
-            (F.col("event_type") == "product_view") & F.col("session_id").isNotNull() & F.col("product_id").isNotNull()
-        )
-        .select("session_id", "product_id")
-        .distinct()
-    )
-    sizes = viewed.groupBy("session_id").agg(F.count(F.lit(1)).alias("_k"))
-    parts = F.greatest(F.lit(1), F.ceil(F.col("_k") / F.lit(chunk))).cast("int")
+    members = rows.where(F.col(group).isNotNull() & F.col("product_id").isNotNull()).select(group, "product_id").distinct()
     chunked = (
-        lookup_join(viewed, sizes, "session_id", "inner")
-        .withColumn("_n", parts)
+        members.withColumn("_k", F.count(F.lit(1)).over(Window.partitionBy(group)))
+        .where(F.col("_k") > 1)
+        .withColumn("_n", F.ceil(F.col("_k") / F.lit(chunk)).cast("int"))
         .withColumn("_part", F.pmod(F.xxhash64("product_id"), F.col("_n")).cast("int"))
     )
     every_part = F.explode(F.sequence(F.lit(0), F.col("_n") - 1))
-    a = chunked.select("session_id", F.col("product_id").alias("product_a"), F.col("_part").alias("_pa"), every_part.alias("_pb"))
-    b = chunked.select("session_id", F.col("product_id").alias("product_b"), F.col("_part").alias("_pb"), every_part.alias("_pa"))
-    pairs = a.join(b, ["session_id", "_pa", "_pb"]).where(F.col("product_a") < F.col("product_b"))
-    return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("sessions"))
+    a = chunked.select(group, F.col("product_id").alias("product_a"), F.col("_part").alias("_pa"), every_part.alias("_pb"))
+    b = chunked.select(group, F.col("product_id").alias("product_b"), F.col("_part").alias("_pb"), every_part.alias("_pa"))
+    pairs = a.join(b, [group, "_pa", "_pb"]).where(F.col("product_a") < F.col("product_b"))
+    return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias(count_as))
+
+
+def product_co_views(events: DataFrame, chunk: int = PAIR_CHUNK) -> DataFrame:
+    """Unordered pairs of products viewed in the same session, with the number of sessions."""
+    return _products_together(events.where(F.col("event_type") == "product_view"), "session_id", "sessions", chunk)
+
+
+def basket_pairs(items: DataFrame, chunk: int = PAIR_CHUNK) -> DataFrame:
+    """Unordered pairs of products bought in the same order, with the number of orders."""
+    return _products_together(items, "order_id", "orders", chunk)
 
 
 def product_catalog(products: DataFrame, active_only: bool = False) -> DataFrame:
@@ -383,6 +385,12 @@ SELECT a.product_id AS product_a, b.product_id AS product_b, CAST(count(*) AS BI
 FROM v a JOIN v b ON a.session_id = b.session_id AND a.product_id COLLATE "C" < b.product_id COLLATE "C"
 GROUP BY a.product_id, b.product_id"""
 
+BASKET_PAIRS_SQL = """
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(DISTINCT a.order_id) AS orders
+FROM shop_order_items a JOIN shop_order_items b
+  ON a.order_id = b.order_id AND a.product_id COLLATE "C" < b.product_id COLLATE "C"
+GROUP BY a.product_id, b.product_id"""
+
 PRODUCT_CATALOG_SQL = """
 SELECT product_id,
        concat_ws(' ', subcategory, brand,

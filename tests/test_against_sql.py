@@ -29,6 +29,7 @@ CASES = {
     "top_products_per_category": products.TOP_PRODUCTS_PER_CATEGORY_SQL,
     "out_of_stock_demand": products.OUT_OF_STOCK_DEMAND_SQL,
     "product_co_views": products.PRODUCT_CO_VIEWS_SQL,
+    "basket_pairs": products.BASKET_PAIRS_SQL,
     "product_catalog": products.PRODUCT_CATALOG_SQL,
     "search_vocabulary": products.SEARCH_VOCABULARY_SQL,
     "customer_lifetime_value": customers.CUSTOMER_LIFETIME_VALUE_SQL,
@@ -55,6 +56,8 @@ CASES = {
     "attribute_searches": commerce.ATTRIBUTE_SEARCHES_SQL,
     "funnel_transitions": commerce.FUNNEL_TRANSITIONS_SQL,
     "session_engagement": commerce.SESSION_ENGAGEMENT_SQL,
+    "time_to_purchase": commerce.TIME_TO_PURCHASE_SQL,
+    "search_refinements": commerce.SEARCH_REFINEMENTS_SQL,
     "cart_abandonment": commerce.CART_ABANDONMENT_SQL,
     "reconcile_purchases_orders": commerce.RECONCILE_PURCHASES_ORDERS_SQL,
     "event_type_counts": summaries.EVENT_TYPE_COUNTS_SQL,

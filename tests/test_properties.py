@@ -177,7 +177,7 @@ def test_channels_add_up_to_the_overview(spark, folder):
 PLANNED = [
     "executive_overview", "funnel", "search_performance", "channel_performance", "product_performance",
     "quality_report", "constraint_violations", "customer_lifetime_value", "rfm_scores", "session_engagement",
-    "funnel_transitions", "product_co_views", "top_products_per_category", "business_ids", "dim_customer",
+    "funnel_transitions", "product_co_views", "time_to_purchase", "search_refinements", "top_products_per_category", "business_ids", "dim_customer",
     "fact_events", "zero_result_terms",
 ]
 
@@ -187,8 +187,11 @@ def test_plans_stay_in_the_jvm_and_never_window_a_whole_table(spark, data_root,
     df = getattr(jobs, name)(spark, str(data_root / "sf0.01"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    # A window without partition columns would pull a whole table into one task.
-    assert "], [], [" not in plan.replace("Window [", "\nWindow [").split("\nWindow [", 1)[-1] or "Window [" not in plan
+    # A window without partition columns takes its rows from an exchange that sends all to one task.
+    lines = plan.splitlines()
+    for at, line in enumerate(lines):
+        if "Window [" in line:
+            assert "SinglePartition" not in next((below for below in lines[at:] if "Exchange" in below), "")
 
 
 def test_parquet_scans_are_pruned(spark, data_root):
