@@ -74,6 +74,15 @@ def _part(key: np.ndarray, parts: int) -> np.ndarray:
     return (mix(key) % np.uint64(parts)).astype(np.int64)
 
 
+def _pair_part(a: np.ndarray, b: np.ndarray, parts: int) -> np.ndarray:
+    """Deals pairs out by the buckets of both documents. A document's pairs then meet in about ``sqrt(2 * parts)``
+    of ``parts`` parts, and a family sends no more links than that for each of its members."""
+    buckets = max(1, int((2 * parts) ** 0.5))
+    one, other = _part(a.view(np.uint64), buckets), _part(b.view(np.uint64), buckets)
+    high = np.maximum(one, other)
+    return high * (high + 1) // 2 + np.minimum(one, other)
+
+
 def _lists(docs: DataFrame, common: np.ndarray, n: int, percent: int, parts: int, block: int) -> DataFrame:
     """Prefix n-grams of all documents, packed by the task that will hold their lists."""
 
@@ -101,7 +110,7 @@ def _lists(docs: DataFrame, common: np.ndarray, n: int, percent: int, parts: int
 
 
 def _meet(parts: int, percent: int):
-    """Reads whole lists and writes, packed by the first document, which documents meet in each."""
+    """Reads whole lists and writes, packed by pairs of buckets, which documents meet in each."""
 
     def meet(group: pd.DataFrame) -> pd.DataFrame:
         types = {"gram": np.uint64, "doc": np.int64, "size": np.int32, "asks": np.uint8, "side": np.uint8}
@@ -121,7 +130,7 @@ def _meet(parts: int, percent: int):
             a.append(i[fits])
             b.append(j[fits])
         a, b = np.concatenate(a), np.concatenate(b)
-        rows = packed(_part(doc[a].view(np.uint64), parts), a=doc[a], b=doc[b], asks=np.minimum(asks[a], asks[b]))
+        rows = packed(_pair_part(doc[a], doc[b], parts), a=doc[a], b=doc[b], asks=np.minimum(asks[a], asks[b]))
         return pd.DataFrame(rows, columns=["part", "a", "b", "asks"])
 
     return meet
