@@ -74,7 +74,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def web_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all pages as compressed WARC files below the shared folder, and reads the records back."""
     path = f"{shared_work_dir(spark)}/web-archive-{uuid.uuid4().hex}"
-    warc.write_archives(warc.with_revisits(_read(spark, folder, "pages")), path)
+    warc.write_archives(_read(spark, folder, "pages"), path)
     return warc.read_archives(spark, path, payloads=False)
 
 

@@ -29,21 +29,25 @@ BETWEEN = "P*M\x18\x00\x00\x00\x00"
 #: Magic number of the skippable frame that holds the dictionary.
 DICTIONARY_FRAME = 0x184D2A5D
 DICTIONARY_BYTES = 32 << 10
-#: The dictionary is built from about so many responses of at most so many characters.
-SAMPLE_ROWS, SAMPLE_CHARS = 400, 1 << 16
+#: The dictionary is built from about so many records of at most so many bytes.
+SAMPLE_ROWS, SAMPLE_BYTES = 400, 1 << 16
 #: Equal payloads of at least so many bytes are stored once.
 REVISIT_BYTES = 1000
 
 RECORD = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
 
-def with_revisits(pages: DataFrame, revisit_bytes: int = REVISIT_BYTES) -> DataFrame:
-    """``pages`` (page_id, url, html) with the payload's bytes and SHA-1, and in ``refers_to`` the page
-    that keeps the payload for it: the largest page_id among equal payloads. NULL html is empty."""
+def _payloads(pages: DataFrame) -> DataFrame:
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    rows = pages.select("page_id", "url", payload.alias("payload")).select(
+    return pages.select("page_id", "url", payload.alias("payload")).select(
         "*", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest")
     )
+
+
+def with_revisits(pages: DataFrame, revisit_bytes: int = REVISIT_BYTES) -> DataFrame:
+    """``pages`` (page_id, url, html) with the payload's bytes and SHA-1, and in ``refers_to`` the page
+    that keeps the payload for it: the largest page_id among equal payloads. NULL html is empty."""
+    rows = _payloads(pages)
     shared = (
         rows.where(F.col("payload_bytes") >= revisit_bytes).groupBy("payload_digest")
         .agg(F.max("page_id").alias("kept_by"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
@@ -81,10 +85,13 @@ def _records(pages: pd.DataFrame) -> Iterator[bytes]:
         yield _record(whole(row.page_id), row.url, row.payload_bytes, row.payload_digest, whole(row.refers_to), row.payload)
 
 
-def dictionary(rows: DataFrame) -> bytes:
-    """A dictionary from a bounded sample of the records to be archived; empty if they are too few."""
-    known = rows.where(F.col("payload").isNotNull() & (F.col("payload_bytes") <= SAMPLE_CHARS))
-    sample = list(_records(known.orderBy(F.xxhash64("payload_digest", "page_id")).limit(SAMPLE_ROWS).toPandas()))
+def dictionary(pages: DataFrame) -> bytes:
+    """A dictionary from a bounded sample of the records to be archived, each payload once; empty if they are
+    too few. Pages are chosen by their ids and urls, so only the chosen ones leave their tasks."""
+    every = max(1, pages.count() // SAMPLE_ROWS)
+    chosen = pages.where(F.pmod(F.xxhash64("page_id", "url"), F.lit(every)) == 0)
+    small = _payloads(chosen).where(F.col("payload_bytes") <= SAMPLE_BYTES).withColumn("refers_to", F.lit(None).cast("long"))
+    sample = list(_records(small.limit(2 * SAMPLE_ROWS).toPandas().drop_duplicates("payload_digest")))
     try:
         return zstandard.train_dictionary(min(DICTIONARY_BYTES, sum(map(len, sample)) // 10), sample).as_bytes()
     except (zstandard.ZstdError, ValueError):
@@ -92,7 +99,7 @@ def dictionary(rows: DataFrame) -> bytes:
 
 
 def write_archives(pages: DataFrame, path: str, level: int = 3) -> None:
-    """Writes ``pages`` (see ``with_revisits``) as WARC files below ``path``, one per partition."""
+    """Writes ``pages`` (page_id, url, html) as WARC files below ``path``, one per partition; see ``with_revisits``."""
     words = dictionary(pages)
 
     def frames(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -101,7 +108,7 @@ def write_archives(pages: DataFrame, path: str, level: int = 3) -> None:
         for batch in batches:
             yield pd.DataFrame({"value": [packer.compress(record) for record in _records(batch)]})
 
-    pages.mapInPandas(frames, "value binary").select(F.col("value").cast("string")).write.option("lineSep", BETWEEN).text(path)
+    with_revisits(pages).mapInPandas(frames, "value binary").select(F.col("value").cast("string")).write.option("lineSep", BETWEEN).text(path)
 
 
 def _read_record(source: io.BufferedReader) -> dict | None:

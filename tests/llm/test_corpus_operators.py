@@ -188,7 +188,7 @@ def test_archives_give_back_what_was_written(spark, tmp_path):
     big = "<p>" + "é text " * 400
     rows = [(1, "http://a/", big), (2, "http://b/", big), (3, None, "small"), (4, "http://c/", "small"), (5, "http://d/", None)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
-    warc.write_archives(warc.with_revisits(pages), str(tmp_path / "archive"))
+    warc.write_archives(pages, str(tmp_path / "archive"))
     found = {r.page_id: r for r in warc.read_archives(spark, str(tmp_path / "archive")).collect()}
     assert (found[1].record_type, found[1].refers_to, found[2].record_type) == ("revisit", 2, "response")
     for page, _, html in rows:
