@@ -23,18 +23,22 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.htmltree import Block, read_page
 
-#: Blocks that are never part of an article, by tag and by words of their class, id or role.
+#: Blocks that are never part of an article, by tag and by their class, id or role.
 OUTSIDE_TAGS = frozenset("nav footer aside form dialog menu".split())
 OUTSIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies disclaimer disqus dialog footer form gdpr masthead menu modal nav navbar "
     "navigation newsletter notice notification pager pagination popup promo promotion recommended related replies "
     "reply responses search share sharing sidebar signup skip social sponsor sponsored subscribe subscription "
-    "toolbar widget".split()
+    "toolbar widget "
+    "ad-banner ad-container ad-slot comment-list comments-area cookie-banner cookie-notice main-menu main-navigation nav-menu "
+    "page-footer related-articles related-posts search-form share-buttons site-footer site-navigation".split()
 )
 #: Blocks that say themselves that they hold the article.
 INSIDE_TAGS = ("article", "main")
 INSIDE_NAMES = frozenset("article main content post entry story".split())
+#: Blocks that hold the page or its article; their names tell what else there is, as in "has-sidebar".
+HOLDERS = frozenset(("page", "html", "body", *INSIDE_TAGS))
 #: Longest run of blocks that is looked for as a repeated group.
 GROUP = 4
 #: Share of a block's slot text that one part of it must hold to be taken for the content.
@@ -42,8 +46,11 @@ FOCUS = 0.75
 
 
 def is_outside(tag: str, names: tuple[str, ...]) -> bool:
+    """Whether a block is no part of an article. Only whole names count: "has-sidebar" is no sidebar."""
+    if tag in HOLDERS:
+        return False
     words = {w for name in names for w in name.replace("_", "-").split("-")}
-    return tag in OUTSIDE_TAGS or bool(words & OUTSIDE_NAMES) or (tag == "header" and not words & INSIDE_NAMES)
+    return tag in OUTSIDE_TAGS or not OUTSIDE_NAMES.isdisjoint(names) or (tag == "header" and not words & INSIDE_NAMES)
 
 
 def _key(block: Block) -> str:

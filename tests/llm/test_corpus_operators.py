@@ -184,6 +184,14 @@ def test_main_text_of_two_site_layouts(spark):
     assert text[2] == "Head 2 First & bold 2 Second part a b" and text[9] == text[10] == ""
 
 
+def test_names_that_mention_other_blocks_exclude_no_article(spark):
+    inner = "<p>First {0}</p><div class='no-comments'><p>Second {0}</p></div><div class=comments>no {0}</div>"
+    rows = [(i, "http://a.example/", f"<body class='has-sidebar'><div>{inner.format(i)}</div></body>") for i in range(3)]
+    rows += [(i, "http://b.example/", f"<body><article class='post comments-open'>{inner.format(i)}</article></body>") for i in range(3, 6)]
+    found = wrappers.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"First {i} Second {i}" for i in range(6)}
+
+
 def test_archives_give_back_what_was_written(spark, tmp_path):
     big = "<p>" + "é text " * 400
     rows = [(1, "http://a/", big), (2, "http://b/", big), (3, None, "small"), (4, "http://c/", "small"), (5, "http://d/", None)]
