@@ -34,8 +34,8 @@ DEPTH = 200
 
 @dataclass
 class Block:
-    """An element with its names (class, id and role words) and its blocks and texts in order. A text
-    is a pair: the string, with character references decoded, and how many of its characters are links."""
+    """An element with its names (class, id and role words) and its blocks and texts in order.
+    Texts are strings with character references decoded."""
 
     tag: str
     names: tuple[str, ...] = ()
@@ -46,32 +46,24 @@ def read_page(html: str) -> Block:
     """The tree of ``html``. Beyond ``DEPTH`` levels, elements lose their nesting but no text."""
     root = Block("page")
     path, text, at = [root], [], 0
-    in_link, linked = False, 0
 
     def flush() -> None:
-        nonlocal linked
         if joined := " ".join(unescape("".join(text)).split()):
-            path[-1].kids.append((joined, min(linked, len(joined))))
+            path[-1].kids.append(joined)
         text.clear()
-        linked = 0
 
     for found in [*_MARKUP.finditer(html), None]:
-        piece = html[at : found.start()] if found else html[at:]
-        text.append(piece)
-        linked += len(piece) * in_link
+        text.append(html[at : found.start()] if found else html[at:])
         if not found:
             break
         at = found.end()
         tag = (found[3] or found[6] or "").lower()
         closing = bool(found[2] or found[5])
-        if tag == "a":
-            in_link = not closing
         if found[1] or tag in ("br", "hr"):
             flush()
         if not tag or tag in INLINE or tag in EMPTY:
             continue
         flush()
-        in_link = False
         if closing:
             for i in range(len(path) - 1, 0, -1):
                 if path[i].tag == tag:

@@ -14,6 +14,7 @@ all pages is no heavier than others.
 from __future__ import annotations
 
 import json
+import math
 import zlib
 from collections.abc import Iterator
 
@@ -41,16 +42,17 @@ INSIDE_NAMES = frozenset("article main content post entry story".split())
 HOLDERS = frozenset(("page", "html", "body", *INSIDE_TAGS))
 #: Longest run of blocks that is looked for as a repeated group.
 GROUP = 4
-#: Share of a block's slot text that one part of it must hold to be taken for the content.
-FOCUS = 0.75
+#: Share of a site's pages on which a text must be the same to belong to the template.
+TEMPLATE = 0.9
 
 
 def is_outside(tag: str, names: tuple[str, ...]) -> bool:
     """Whether a block is no part of an article. Only whole names count: "has-sidebar" is no sidebar."""
     if tag in HOLDERS:
         return False
-    words = {w for name in names for w in name.replace("_", "-").split("-")}
-    return tag in OUTSIDE_TAGS or not OUTSIDE_NAMES.isdisjoint(names) or (tag == "header" and not words & INSIDE_NAMES)
+    if tag == "header":  # may hold the title
+        return not {"nav", "menu"}.isdisjoint(names)
+    return tag in OUTSIDE_TAGS or not OUTSIDE_NAMES.isdisjoint(names)
 
 
 def _key(block: Block) -> str:
@@ -60,14 +62,14 @@ def _key(block: Block) -> str:
 
 def expression(block: Block) -> dict:
     """A page's markup as a wrapper: key, kids, and how a block occurs (``many``, ``maybe``). A text
-    has its length, its length in links, and a checksum that becomes None where texts differ."""
+    has its length, the number of pages that have it, and a checksum that becomes None where texts differ."""
     kids: list[dict] = []
     for kid in block.kids:
         if isinstance(kid, Block):
             if not is_outside(kid.tag, kid.names):
                 kids.append(expression(kid))
         else:
-            kids.append({"key": "#", "chars": len(kid[0]), "links": kid[1], "same": zlib.crc32(kid[0].encode("utf-8", "replace"))})
+            kids.append({"key": "#", "chars": len(kid), "pages": 1, "same": zlib.crc32(kid.encode("utf-8", "replace"))})
         _fold(kids)
     return {"key": _key(block), "kids": kids}
 
@@ -78,21 +80,22 @@ def _fold(kids: list[dict]) -> None:
         last = kids[-n:]
         if len(kids) > n and kids[-n - 1]["key"] == "()" and [k["key"] for k in kids[-n - 1]["kids"]] == [k["key"] for k in last]:
             group = kids[-n - 1]
-            group["kids"] = [align(a, b) for a, b in zip(group["kids"], last)]
+            group["kids"] = [align(a, b, True) for a, b in zip(group["kids"], last)]
             del kids[-n:]
             return
         if len(kids) >= 2 * n and [k["key"] for k in kids[-2 * n : -n]] == [k["key"] for k in last]:
-            merged = [align(a, b) for a, b in zip(kids[-2 * n : -n], last)]
+            merged = [align(a, b, True) for a, b in zip(kids[-2 * n : -n], last)]
             kids[-2 * n :] = [merged[0] | {"many": True}] if n == 1 else [{"key": "()", "kids": merged, "many": True}]
             return
 
 
-def align(a: dict, b: dict) -> dict:
-    """The wrapper that both ``a`` and ``b`` (of the same key) are instances of."""
+def align(a: dict, b: dict, one_page: bool = False) -> dict:
+    """The wrapper that both ``a`` and ``b`` (of the same key) are instances of; ``one_page`` if both are parts of one page."""
     out = {"key": a["key"]} | {flag: True for flag in ("many", "maybe") if a.get(flag) or b.get(flag)}
     if a["key"] == "#":
         same = a["same"] if a["same"] == b["same"] else None
-        return out | {"chars": a["chars"] + b["chars"], "links": a["links"] + b["links"], "same": same}
+        pages = max(a["pages"], b["pages"]) if one_page else a["pages"] + b["pages"]
+        return out | {"chars": a["chars"] + b["chars"], "pages": pages, "same": same}
     kids, at = [], 0
     places: dict[str, list[int]] = {}
     for i, kid in enumerate(a["kids"]):
@@ -103,32 +106,35 @@ def align(a: dict, b: dict) -> dict:
             kids.append(kid | {"maybe": True})
         else:
             kids += [k | {"maybe": True} for k in a["kids"][at:match]]
-            kids.append(align(a["kids"][match], kid))
+            kids.append(align(a["kids"][match], kid, one_page))
             at = match + 1
     return out | {"kids": kids + [k | {"maybe": True} for k in a["kids"][at:]]}
 
 
-def _mass(wrapper: dict, single: bool) -> float:
-    """Characters in text slots outside links, less those in links."""
+def _mass(wrapper: dict, template: float) -> int:
+    """Characters of all texts but those that are the same on ``template`` pages or more."""
     if wrapper["key"] == "#":
-        return 0 if wrapper["same"] is not None and not single else max(0, wrapper["chars"] - 2 * wrapper["links"])
-    return sum(_mass(kid, single) for kid in wrapper["kids"])
+        return 0 if wrapper["same"] is not None and wrapper["pages"] >= template else wrapper["chars"]
+    return sum(_mass(kid, template) for kid in wrapper["kids"])
 
 
 def content_path(wrapper: dict, pages: int) -> list[str]:
-    """Keys from the page down to the block that holds the site's content: the one that names itself
-    an article, or else the deepest that still has most of the slot text."""
-    single, path, at = pages < 2, [], wrapper
+    """Keys from the page down to the block that holds the site's content: the lowest that has all text
+    outside the template, or one above it that names itself an article. Where most text is the same on all
+    pages, they are copies of one another, and no text is taken for template."""
+    template = max(2, TEMPLATE * pages)
+    if 2 * _mass(wrapper, template) < _mass(wrapper, math.inf):
+        template = math.inf
+    path, at, whole = [], wrapper, _mass(wrapper, template)
     while True:
         inner = [k for kid in at["kids"] for k in (kid["kids"] if kid["key"] == "()" else [kid]) if k["key"] != "#"]
-        whole = _mass(at, single) or _mass(at, True)
-        best = max(inner, key=lambda k: _mass(k, single) or _mass(k, True), default=None)
-        if best is None or best["key"].split()[0] in ("p", "li", "td", "h1", "h2", "h3", "h4", "pre", "blockquote", "ul", "ol"):
-            return path
-        held = _mass(best, single) or _mass(best, True)
-        if held < FOCUS * whole or path and path[-1].split()[0] in INSIDE_TAGS:
+        best = next((k for k in inner if _mass(k, template) == whole), None)
+        if not whole or best is None:
             return path
         path.append(best["key"])
+        tag, *names = best["key"].split()
+        if tag in INSIDE_TAGS or tag not in HOLDERS and not INSIDE_NAMES.isdisjoint("-".join(names).replace("_", "-").split("-")):
+            return path
         at = best
 
 
@@ -170,8 +176,8 @@ def _rows(found: dict[str, tuple[dict, int]]) -> pd.DataFrame:
 def _texts(block: Block, out: list[str]) -> list[str]:
     for kid in block.kids:
         if not isinstance(kid, Block):
-            out.append(kid[0])
-        elif not is_outside(kid.tag, kid.names) or (kid.tag == "header" and not {"nav", "menu"} & set(kid.names)):
+            out.append(kid)
+        elif not is_outside(kid.tag, kid.names):
             _texts(kid, out)
     return out
 

@@ -184,6 +184,17 @@ def test_main_text_of_two_site_layouts(spark):
     assert text[2] == "Head 2 First & bold 2 Second part a b" and text[9] == text[10] == ""
 
 
+def test_title_and_lead_beside_the_body_are_main_text(spark):
+    page = lambda i, lead: (
+        f"<body><div class=top>Our site</div><div class=text><header><h1><a href=/{i}>Title {i}</a></h1></header>{lead}"
+        f"<div class=body><p>{f'Long text {i}. ' * 40}</p></div></div><div class=low>All rights reserved</div></body>"
+    )
+    rows = [(i, "http://a.example/", page(i, f"<div class=lead>Lead {i}</div>" if i == 2 else "")) for i in range(4)]
+    found = wrappers.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    body = lambda i: " ".join([f"Long text {i}."] * 40)
+    assert {r.page_id: r.text for r in found} == {i: f"Title {i} {'Lead 2 ' if i == 2 else ''}{body(i)}" for i in range(4)}
+
+
 def test_names_that_mention_other_blocks_exclude_no_article(spark):
     inner = "<p>First {0}</p><div class='no-comments'><p>Second {0}</p></div><div class=comments>no {0}</div>"
     rows = [(i, "http://a.example/", f"<body class='has-sidebar'><div>{inner.format(i)}</div></body>") for i in range(3)]
