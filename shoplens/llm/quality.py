@@ -15,14 +15,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.labelled import labelled_sample
 from shoplens.llm.tables import cell_counts
 from shoplens.llm.words import Words, mix, prefix_hashes, shingles, span_hashes, text_groups, words_of
 
 #: Cells of the hashed n-gram counts.
 CELLS = 1 << 20
-#: Number of trusted documents that the target side is counted on, at most (about).
-TRUSTED_ROWS = 50_000
 #: Mean log ratio (natural, per n-gram) below which a document is rejected.
 THRESHOLD = -0.25
 #: Occurrences added to either side of each cell.
@@ -117,9 +114,10 @@ def judge(docs: DataFrame, ratios: np.ndarray, threshold: float = THRESHOLD) ->
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(rate, schema)
 
 
-def quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD, trusted_rows: int = TRUSTED_ROWS) -> DataFrame:
+def quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``judge`` for all ``docs``, trusting those that ``labels`` marks with quality 1. Without any
     such document all scores are 0 and the fixed rules decide alone."""
-    trusted = labelled_sample(docs, labels, "quality", trusted_rows, F.col("quality") == 1)
+    good = labels.where(F.col("quality") == 1).select(F.col("doc_id").cast("long").alias("doc_id"))
+    trusted = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null").join(good, "doc_id", "left_semi")
     target, raw = ngram_counts(trusted), ngram_counts(docs)
     return judge(docs, log_ratios(target, raw) if target.any() else np.zeros(CELLS), threshold)

@@ -153,6 +153,12 @@ def test_quality_measures_equal_brute_force(docs, rows):
     same(found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words").collect(), [(i, *measure(t)) for i, t in rows])
 
 
+def test_all_trusted_documents_are_counted(spark):
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("page"), F.col("id") % 997, "id").alias("text"))
+    found = quality.quality(docs, docs.select("doc_id", F.lit(1).alias("quality")))
+    assert found.where("likeness = 0").count() == 60_000  # trusted text is the whole corpus, so nothing tells them apart
+
+
 def test_toxicity_on_held_out_rows(spark):
     pick = random.Random(1)
     word = lambda: "".join(pick.choices("abcdefghij", k=5))
