@@ -29,8 +29,6 @@ END = np.uint64(0x9D8F3A5C7B1E2D47)
 #: Names of single words have the highest bit set, those of pairs have not.
 _WORD = np.uint64(1 << 63)
 BLOCK_BYTES = 6 << 20
-#: The mixture is learnt on every tenth block, or on more of them where there are few.
-HELD_OUT, LEAST_BLOCKS = 10, 8
 #: Classes of first words, by the binary logarithm of their count.
 CLASSES = 48
 #: Steps of the histogram of held-out estimates in each doubling.
@@ -134,7 +132,6 @@ def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
     words = answers.where(F.col("part") >= first_word_part).agg(F.sum("distinct"), F.sum("occurrences")).first()
     vocabulary, tokens = int(words[0] or 0), int(words[1] or 0)
     n_texts = learning.where("learn").count()
-    n_blocks = blocks.count()
     uniform = 1 / (vocabulary + 1)
     counted = by_block(answers, "counts")
 
@@ -149,9 +146,7 @@ def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
                 cells, n = np.unique(np.column_stack([word_class(counts.before[own]), pair, word]), axis=0, return_counts=True)
                 yield pd.DataFrame({"kind": cells[:, 0], "pair": cells[:, 1], "word": cells[:, 2], "n": n})
 
-    share = max(1, min(HELD_OUT, n_blocks // LEAST_BLOCKS))
-    some = F.pmod(F.xxhash64("block"), F.lit(share)) == 0
-    table = blocks.where(some).join(counted.where(some), "block").mapInPandas(held_out, "kind long, pair long, word long, n long").groupBy(
+    table = blocks.join(counted, "block").mapInPandas(held_out, "kind long, pair long, word long, n long").groupBy(
         "kind", "pair", "word"
     ).agg(F.sum("n").alias("n")).toPandas()
     for name in ("pair", "word"):

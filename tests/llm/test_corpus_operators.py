@@ -140,6 +140,13 @@ def test_word_counts_equal_brute_force_and_mixture_beats_them(docs, rows):
     assert held_out[1] > held_out[0]
 
 
+def test_mixture_is_learnt_on_all_blocks(docs, monkeypatch):
+    score = lambda: sorted(r.score for r in ngram_model.text_scores(docs, F.lit(True)).collect())
+    whole = score()
+    monkeypatch.setattr(ngram_model, "BLOCK_BYTES", 500)
+    assert score() == pytest.approx(whole, rel=1e-9)
+
+
 def test_quality_measures_equal_brute_force(docs, rows):
     def measure(text):
         text = text or ""
