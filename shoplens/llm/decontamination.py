@@ -3,9 +3,9 @@
 Every benchmark window (ten consecutive words of an item) is looked up by its rarest words. The index
 stores, for each such word, the documents and positions where it stands. A posting minus the word's
 place in the item is the position at which the item would begin; where the lists of several of a
-window's words agree on it, the window may occur there. The document's words then decide: equal
-words in a row make an exact phrase match, the same words nearby in another order or with others
-between them a proximity match.
+window's words agree on it, the window may occur there. Where they stand close together at all, its
+words may occur in another order or with others between them. The document's words then decide: equal
+words in a row make an exact phrase match, the same words nearby a proximity match.
 
 Words are compared by 64-bit hashes. Postings and matches are shuffled by word and by document; only
 bit maps of fixed size, which keep most needless rows out of the shuffles, go to every task.
@@ -84,38 +84,56 @@ def postings(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
     return docs.mapInPandas(index, "key long, doc long, places array<long>")
 
 
-def _intersect(batches: Iterator[pd.DataFrame], slack: int) -> Iterator[pd.DataFrame]:
-    """Where an item may begin in a document: positions on which ``needed`` of its lists agree exactly, and
-    those on which two lists agree within ``slack`` words."""
+def _intersect(batches: Iterator[pd.DataFrame], window: int, slack: int) -> Iterator[pd.DataFrame]:
+    """Where to look for an item in a document: positions at which ``needed`` of its lists agree that it begins,
+    and (``near``) those of words with another one of the same window close by, in whatever order."""
     for batch in batches:
         out = []
         for doc, item, lists, needed in zip(batch["doc"], batch["item_id"], batch["lists"], batch["needed"]):
-            begin = np.concatenate([one["places"] - one["place"] for one in lists])
-            begin.sort()
+            at = np.concatenate([one["places"] for one in lists])
+            place = np.repeat([one["place"] for one in lists], [len(one["places"]) for one in lists])
+            begin = np.sort(at - place)
             runs = begin[needed - 1 :] == begin[: len(begin) - needed + 1]
-            step = np.diff(begin)
-            close = begin[1:][(step > 0) & (step <= slack)]
-            out += [(doc, item, at) for at in np.union1d(begin[needed - 1 :][runs], close)]
-        yield pd.DataFrame(out, columns=["doc", "item_id", "begin"])
-
-
-def _matches(words: np.ndarray, item: np.ndarray, begin: int, window: int, slack: int) -> tuple[np.ndarray, bool]:
-    """Places of document words inside exact windows of ``item`` laid at ``begin``, and whether some
-    window's words all stand close together there."""
+            out += [(doc, item, i, False) for i in np.unique(begin[needed - 1 :][runs])]
+            out += [(doc, item, i, True) for i in _close(at, place, window, slack)]
+        yield pd.DataFrame(out, columns=["doc", "item_id", "at", "near"])
+
+
+def _close(at: np.ndarray, place: np.ndarray, window: int, slack: int) -> np.ndarray:
+    """Which positions ``at`` are followed, within a window and ``slack`` words, by another word of the same window."""
+    order = np.argsort(at, kind="stable")
+    at, place = at[order], place[order]
+    found = np.zeros(len(at), bool)
+    for lag in range(1, len(at)):
+        step, apart = at[lag:] - at[:-lag], np.abs(place[lag:] - place[:-lag])
+        if step.min() >= window + slack:
+            break
+        found[:-lag] |= (step > 0) & (step < window + slack) & (apart > 0) & (apart < window)
+    return np.unique(at[found])
+
+
+def _exact(words: np.ndarray, item: np.ndarray, begin: int, window: int) -> np.ndarray:
+    """Places of document words inside exact windows of ``item`` laid at ``begin``."""
     length = min(window, len(item))
     low, high = max(0, begin), min(len(words), begin + len(item))
     equal = np.concatenate([[0], np.cumsum(words[low:high] == item[low - begin : high - begin])])
     whole = np.flatnonzero(equal[length:] - equal[:-length] == length) if high - low >= length else np.zeros(0, np.int64)
-    if len(whole):
-        return np.unique(low + whole[:, None] + np.arange(length)), True
-    near = words[max(0, begin - slack) : begin + len(item) + slack]
-    known = np.isin(item, near)
-    runs = np.flatnonzero(np.convolve(known, np.ones(length, int), "valid") == length)
+    return np.unique(low + whole[:, None] + np.arange(length))
+
+
+def _near(words: np.ndarray, item: np.ndarray, at: int, window: int, slack: int) -> bool:
+    """Whether all words of some window of ``item`` stand close together around ``at``, each as often as in the window."""
+    length = min(window, len(item))
+    span = length + slack
+    around = words[max(0, at - span + 1) : at + span]
+    runs = np.flatnonzero(np.convolve(np.isin(item, around), np.ones(length, int), "valid") == length)
     for start in runs:
-        there = np.isin(near, item[start : start + length])
-        if len(there) and np.convolve(there, np.ones(min(len(there), length + slack), int), "valid").max() >= length:
-            return whole, True
-    return whole, False
+        own, n = np.unique(item[start : start + length], return_counts=True)
+        sums = np.pad(np.cumsum(around == own[:, None], axis=1), ((0, 0), (1, 0)))
+        width = min(span, len(around))
+        if (sums[:, width:] - sums[:, :-width] >= n[:, None]).all(axis=0).any():
+            return True
+    return False
 
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, slack: int = SLACK) -> DataFrame:
@@ -129,12 +147,12 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, slack
     ).groupBy("doc", "item_id").agg(
         F.collect_set(F.struct("place", "places")).alias("lists"), F.first("needed").alias("needed")
     )
-    agree = lambda batches: _intersect(batches, slack)
-    found = kept(lists.where(F.size("lists") >= F.col("needed")).mapInPandas(agree, "doc long, item_id string, begin long"))
+    agree = lambda batches: _intersect(batches, window, slack)
+    found = kept(lists.where(F.size("lists") >= F.col("needed")).mapInPandas(agree, "doc long, item_id string, at long, near boolean"))
     hit_docs = bit_map(found.select(F.col("doc").alias("key")))
     texts = _only(docs, lambda doc: in_map(hit_docs, doc)).dropDuplicates(["doc"])
     whole = anchors.groupBy("item_id").agg(F.first("item").alias("item"))
-    tried = found.join(whole, "item_id").groupBy("doc").agg(F.collect_list(F.struct("item_id", "item", "begin")).alias("tries"))
+    tried = found.join(whole, "item_id").groupBy("doc").agg(F.collect_list(F.struct("item_id", "item", "at", "near")).alias("tries"))
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -142,15 +160,16 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, slack
             for doc, text, tries in zip(batch["doc"], batch["text"], batch["tries"]):
                 words = words_of([text.encode("utf-8", "surrogatepass")], NOT_IN_WORDS).hashes
                 hits, exactly, near = [np.zeros(0, np.int64)], set(), set()
-                for one in tries:
-                    places, close = _matches(words, np.frombuffer(one["item"], np.uint64), one["begin"], window, slack)
-                    hits.append(places)
-                    if len(places):
-                        exactly.add(one["item_id"])
-                    elif close:
-                        near.add(one["item_id"])
+                for one in sorted(tries, key=lambda one: one["near"]):
+                    name, item = one["item_id"], np.frombuffer(one["item"], np.uint64)
+                    if not one["near"]:
+                        hits.append(_exact(words, item, one["at"], window))
+                        if len(hits[-1]):
+                            exactly.add(name)
+                    elif name not in exactly and name not in near and _near(words, item, one["at"], window, slack):
+                        near.add(name)
                 if exactly or near:
-                    out.append((doc, np.unique(np.concatenate(hits)), sorted(exactly), sorted(near - exactly)))
+                    out.append((doc, np.unique(np.concatenate(hits)), sorted(exactly), sorted(near)))
             yield pd.DataFrame(out, columns=["doc", "hits", "items", "near_items"])
 
     return texts.join(tried, "doc").mapInPandas(verify, "doc long, hits array<long>, items array<string>, near_items array<string>")

@@ -104,9 +104,11 @@ def test_benchmark_windows_equal_brute_force(spark, docs, rows):
 def test_words_close_together_are_a_proximity_match(spark):
     item = "alpha bravo charlie delta echo foxtrot golf hotel india juliet"
     text = "some words " + item.replace("charlie", "charlie really") + " and more"
-    make = lambda name, value: spark.createDataFrame([(1, value)], f"{name} long, text string")
-    row = decontamination.contamination(make("doc_id", text), make("item_id", item)).first()
-    assert (row.n_hit, list(row.items), list(row.near_items)) == (0, [], ["1"])
+    reordered = "some words " + item.replace(" bravo", "") + " bravo and more"
+    lacking = "some words " + item.replace("juliet", "alpha") + " and more"
+    docs = spark.createDataFrame([(1, text), (2, reordered), (3, lacking)], "doc_id long, text string")
+    found = decontamination.contamination(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {r.doc_id: (r.n_hit, list(r.items), list(r.near_items)) for r in found} == {1: (0, [], ["1"]), 2: (0, [], ["1"]), 3: (0, [], [])}
 
 
 def test_repeated_strings_equal_brute_force(docs, rows):
