@@ -11,7 +11,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import chat, decontamination, jaccard, ngram_model, packing, quality, suffixes, toxicity, warc, wrappers
+from shoplens.llm import (
+    bpe, chat, decontamination, filter_audit, jaccard, ngram_model, packing, phrases, quality, suffixes, toxicity, warc, wrappers,
+)
 from shoplens.sources.storage import shared_work_dir
 
 
@@ -86,3 +88,22 @@ def length_batches(spark: SparkSession, folder: str) -> DataFrame:
 def chat_texts(messages: DataFrame) -> DataFrame:
     """What each conversation of ``messages`` (conv_id, turn, role, text) holds when its training text is read back."""
     return chat.digest(chat.conversations(chat.threads_as_trees(messages)))
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of each document under the byte-level tokenizer that TOKENIZER_DIR holds, and the text they give back."""
+    ids = _read(spark, folder, "documents").select("doc_id", bpe.encoded(F.col("text")).alias("ids"))
+    return ids.select(
+        "doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(bpe.decoded(F.col("ids")).cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def phrases_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of two or three words per language whose words belong together most."""
+    return phrases.collocations(_read(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters keep and remove, per language, at each step of every order."""
+    return filter_audit.interactions(_read(spark, folder, "documents"), _read(spark, folder, "labels"))

@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.words import text_groups
@@ -155,17 +155,30 @@ def cell_counts(texts: DataFrame, cells_of: Callable[[list[bytes]], np.ndarray],
     return out
 
 
+def _map_words(keys: DataFrame) -> DataFrame:
+    """The bit map of the 64-bit ``key``'s low bits, as rows of 64 flags: 262,144 at most."""
+    return keys.groupBy(_map_word().alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(pmod(key, 64) as int))")).alias("bits"))
+
+
+def _map_word() -> Column:
+    return F.shiftright(F.pmod("key", F.lit(1 << _MAP_BITS)), 6).cast("int")
+
+
 def bit_map(keys: DataFrame) -> np.ndarray:
     """Flags by the low bits of the 64-bit ``key``: 2 MB, however many keys there are."""
-    slot = F.pmod("key", F.lit(1 << _MAP_BITS))
-    words = keys.groupBy(F.shiftright(slot, 6).cast("int").alias("at")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(pmod(key, 64) as int))")).alias("bits")
-    ).toPandas()
+    words = _map_words(keys).toPandas()
     out = np.zeros(1 << (_MAP_BITS - 6), np.int64)
     out[words["at"]] = words["bits"]
     return out
 
 
+def sieved(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in ``keys``, and without any shuffle of them. Rows whose
+    key only shares its low bits with one of ``keys`` stay, so an exact join has to follow."""
+    flagged = rows.withColumn("at", _map_word()).join(F.broadcast(_map_words(keys)), "at")
+    return flagged.where(F.expr("getbit(bits, cast(pmod(key, 64) as int)) = 1")).drop("at", "bits")
+
+
 def in_map(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     keys = keys.astype(np.int64)
     return bits[(keys & ((1 << _MAP_BITS) - 1)) >> 6] >> (keys & 63) & 1 == 1
