@@ -26,7 +26,7 @@ from shoplens.operators.ranking import top_k_per_group
 BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _ENDS = BREAKS | np.isin(np.arange(256), list(b" \t"))
 #: Bytes of text whose suffixes one block sends together, and whose suffixes one task sorts at a time.
-BLOCK_BYTES, PART_BYTES = 4 << 20, 8 << 20
+BLOCK_BYTES, PART_BYTES = 1 << 20, 4 << 20
 #: Parts up to this size are sorted at once, as parting them further would take longer.
 SMALL = 4096
 _SUFFIXES = "lang string, part int, single boolean, texts binary, counts binary"
