@@ -28,7 +28,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 #: Longest word, in bytes, that is merged by scans and whose ids are remembered.
 SHORT = 128
 #: Words that a task remembers.
-REMEMBERED = 800_000
+REMEMBERED = 250_000
 #: Characters of a long text that are split at once.
 AT_ONCE = 1 << 20
 _NONE = 1 << 62
