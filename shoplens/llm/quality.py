@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.tables import cell_counts
+from shoplens.llm.tables import cell_counts, sieved
 from shoplens.llm.words import Words, mix, prefix_hashes, shingles, span_hashes, text_groups, words_of
 
 #: Cells of the hashed n-gram counts.
@@ -116,8 +116,12 @@ def judge(docs: DataFrame, ratios: np.ndarray, threshold: float = THRESHOLD) ->
 
 def quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``judge`` for all ``docs``, trusting those that ``labels`` marks with quality 1. Without any
-    such document all scores are 0 and the fixed rules decide alone."""
-    good = labels.where(F.col("quality") == 1).select(F.col("doc_id").cast("long").alias("doc_id"))
-    trusted = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null").join(good, "doc_id", "left_semi")
+    such document all scores are 0 and the fixed rules decide alone.
+
+    To find the trusted texts, a bit map of their ids drops most others where they are read; the rest is
+    shuffled to the ids. The plan is the same at every size."""
+    good = labels.where("quality = 1 and doc_id is not null").select(F.col("doc_id").cast("long").alias("key"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("key"), "text")
+    trusted = sieved(texts, good).join(good.hint("merge"), "key", "left_semi").drop("key")
     target, raw = ngram_counts(trusted), ngram_counts(docs)
     return judge(docs, log_ratios(target, raw) if target.any() else np.zeros(CELLS), threshold)
