@@ -91,7 +91,8 @@ def word_class(count: np.ndarray) -> np.ndarray:
 def learn_mixture(held_out: pd.DataFrame, uniform: float, rounds: int = 60) -> np.ndarray:
     """Weights of pair, word and equal share by class of first words, from a table of held-out tokens:
     class, the two estimates' probabilities, and number of tokens. Classes start from, and those
-    without tokens stay at, the weights for all tokens together."""
+    without tokens stay at, the weights for all tokens together. After an unseen word (class 0) no pair
+    is known, so the word and the equal share have all the weight."""
 
     def expect(rows: pd.DataFrame, weights: np.ndarray) -> np.ndarray:
         p = np.column_stack([rows["p_pair"], rows["p_word"], np.full(len(rows), uniform)])
@@ -106,9 +107,19 @@ def learn_mixture(held_out: pd.DataFrame, uniform: float, rounds: int = 60) -> n
     out = np.tile(every, (CLASSES, 1))
     for kind, rows in held_out.groupby("kind"):
         out[kind] = expect(rows, every)
+    out[0, 0] = 0
+    out[0] /= out[0].sum()
     return out
 
 
+def interpolated(counts: Counts, tokens: int, uniform: float, mixture: np.ndarray) -> np.ndarray:
+    """Probability of each token after the word before it; over all words and the unknown one, they sum to 1."""
+    weights = mixture[word_class(counts.before)]
+    return (
+        weights[:, 0] * counts.pair / np.maximum(1, counts.before) + weights[:, 1] * counts.word / max(1, tokens) + weights[:, 2] * uniform
+    )
+
+
 def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
     """For every row of ``docs`` (doc_id, text), with counts from the rows where ``learn`` holds:
 
@@ -143,7 +154,7 @@ def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
                 fine = lambda p: np.where(p > 0, np.round(np.log2(np.maximum(p, 1e-30)) * STEPS), 1).astype(np.int64)
                 pair = fine((counts.pair[own] - 1) / np.maximum(1, counts.before[own] - 1))
                 word = fine((counts.word[own] - 1) / max(1, tokens - 1))
-                cells, n = np.unique(np.column_stack([word_class(counts.before[own]), pair, word]), axis=0, return_counts=True)
+                cells, n = np.unique(np.column_stack([word_class(counts.before[own] - 1), pair, word]), axis=0, return_counts=True)
                 yield pd.DataFrame({"kind": cells[:, 0], "pair": cells[:, 1], "word": cells[:, 2], "n": n})
 
     table = blocks.join(counted, "block").mapInPandas(held_out, "kind long, pair long, word long, n long").groupBy(
@@ -158,8 +169,7 @@ def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
             for row in batch.itertuples():
                 found = tokens_of(row)
                 counts, n = counts_of(row, found, n_texts), len(found.learn)
-                weights = mixture[word_class(counts.before)]
-                p = weights[:, 0] * counts.pair / np.maximum(1, counts.before) + weights[:, 1] * counts.word / max(1, tokens) + weights[:, 2] * uniform
+                p = interpolated(counts, tokens, uniform, mixture)
                 base = np.log10((counts.word + 0.1) / (tokens + 0.1 * (vocabulary + 1)))
                 by_text = lambda values: np.bincount(found.text, weights=values, minlength=n)
                 yield pd.DataFrame({

@@ -46,9 +46,10 @@ GROUP = 4
 TEMPLATE = 0.9
 
 
-def is_outside(tag: str, names: tuple[str, ...]) -> bool:
-    """Whether a block is no part of an article. Only whole names count: "has-sidebar" is no sidebar."""
-    if tag in HOLDERS:
+def is_outside(tag: str, names: tuple[str, ...], within: bool = False) -> bool:
+    """Whether a block is no part of an article. Only whole names count: "has-sidebar" is no sidebar. An article
+    ``within`` another one may be a reader's comment, so its names count too."""
+    if tag in HOLDERS and not (within and tag == "article"):
         return False
     if tag == "header":  # may hold the title
         return not {"nav", "menu"}.isdisjoint(names)
@@ -60,14 +61,15 @@ def _key(block: Block) -> str:
     return " ".join([block.tag, *block.names[:1]]).translate({ord(d): None for d in "0123456789"})
 
 
-def expression(block: Block) -> dict:
+def expression(block: Block, within: bool = False) -> dict:
     """A page's markup as a wrapper: key, kids, and how a block occurs (``many``, ``maybe``). A text
     has its length, the number of pages that have it, and a checksum that becomes None where texts differ."""
     kids: list[dict] = []
+    within = within or block.tag == "article"
     for kid in block.kids:
         if isinstance(kid, Block):
-            if not is_outside(kid.tag, kid.names):
-                kids.append(expression(kid))
+            if not is_outside(kid.tag, kid.names, within):
+                kids.append(expression(kid, within))
         else:
             kids.append({"key": "#", "chars": len(kid), "pages": 1, "same": zlib.crc32(kid.encode("utf-8", "replace"))})
         _fold(kids)
@@ -118,22 +120,43 @@ def _mass(wrapper: dict, template: float) -> int:
     return sum(_mass(kid, template) for kid in wrapper["kids"])
 
 
+def _blocks(wrapper: dict) -> list[dict]:
+    return [k for kid in wrapper["kids"] for k in (kid["kids"] if kid["key"] == "()" else [kid]) if k["key"] != "#"]
+
+
+def _article_path(wrapper: dict) -> list[str]:
+    """Keys down to the marked-up article with the most text; none if no block is marked up as one. ``main``
+    counts as one, but gives way to an article in it that has half of its text."""
+    best, most = [], 0
+    open_blocks = [(block, [block["key"]]) for block in _blocks(wrapper)]
+    while open_blocks:
+        block, path = open_blocks.pop()
+        tag = block["key"].split()[0]
+        mass = _mass(block, math.inf) * (2 if tag == "article" else 1)
+        if tag in INSIDE_TAGS and mass > most:
+            best, most = path, mass
+        if tag != "article":
+            open_blocks += [(kid, [*path, kid["key"]]) for kid in _blocks(block)]
+    return best
+
+
 def content_path(wrapper: dict, pages: int) -> list[str]:
-    """Keys from the page down to the block that holds the site's content: the lowest that has all text
-    outside the template, or one above it that names itself an article. Where most text is the same on all
-    pages, they are copies of one another, and no text is taken for template."""
+    """Keys from the page down to the block that holds the site's content: its marked-up article or else the lowest
+    block that has all text outside the template, or one above it that names itself an article. Where most
+    text is the same on all pages, they are copies of one another, and no text is taken for template."""
+    if marked := _article_path(wrapper):
+        return marked
     template = max(2, TEMPLATE * pages)
     if 2 * _mass(wrapper, template) < _mass(wrapper, math.inf):
         template = math.inf
     path, at, whole = [], wrapper, _mass(wrapper, template)
     while True:
-        inner = [k for kid in at["kids"] for k in (kid["kids"] if kid["key"] == "()" else [kid]) if k["key"] != "#"]
-        best = next((k for k in inner if _mass(k, template) == whole), None)
+        best = next((k for k in _blocks(at) if _mass(k, template) == whole), None)
         if not whole or best is None:
             return path
         path.append(best["key"])
         tag, *names = best["key"].split()
-        if tag in INSIDE_TAGS or tag not in HOLDERS and not INSIDE_NAMES.isdisjoint("-".join(names).replace("_", "-").split("-")):
+        if tag not in HOLDERS and not INSIDE_NAMES.isdisjoint("-".join(names).replace("_", "-").split("-")):
             return path
         at = best
 
@@ -173,12 +196,13 @@ def _rows(found: dict[str, tuple[dict, int]]) -> pd.DataFrame:
     return pd.DataFrame([(s, json.dumps(w), n) for s, (w, n) in found.items()], columns=["site", "wrapper", "pages"])
 
 
-def _texts(block: Block, out: list[str]) -> list[str]:
+def _texts(block: Block, out: list[str], within: bool = False) -> list[str]:
+    within = within or block.tag == "article"
     for kid in block.kids:
         if not isinstance(kid, Block):
             out.append(kid)
-        elif not is_outside(kid.tag, kid.names):
-            _texts(kid, out)
+        elif not is_outside(kid.tag, kid.names, within):
+            _texts(kid, out, within)
     return out
 
 

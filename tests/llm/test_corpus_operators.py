@@ -218,6 +218,26 @@ def test_names_that_mention_other_blocks_exclude_no_article(spark):
     assert {r.page_id: r.text for r in found} == {i: f"First {i} Second {i}" for i in range(6)}
 
 
+def test_marked_up_articles_leave_out_changing_headers_and_reader_comments(spark):
+    page = lambda i: (
+        f"<body><header><p>Offer {i} of the day, {'bargains ' * 60}</p></header><main><article class=post><h1>Title {i}</h1><p>Text {i}</p>"
+        f"<section><article class=comment><p>A reader says {i}</p></article></section></article><div><article class=comment>Me too</article></div></main></body>"
+    )
+    rows = [(i, "http://a.example/" if i else "http://alone.example/", page(i)) for i in range(4)]
+    found = wrappers.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Title {i} Text {i}" for i in range(4)}
+
+
+def test_probabilities_after_seen_and_unseen_words_sum_to_one():
+    # 60 learning tokens of three words; the second one was followed by the words 5, 15 and 0 times.
+    word, after = np.array([10, 20, 30, 0]), np.array([5, 15, 0, 0])
+    table = ngram_model.pd.DataFrame({"kind": [4, 4, 1], "p_pair": [0.25, 0.75, 0.0], "p_word": [0.1, 0.3, 0.5], "n": [5, 15, 9]})
+    mixture = ngram_model.learn_mixture(table, 1 / 4)
+    for before, pair in ((20, after), (0, np.zeros(4))):
+        counts = ngram_model.Counts(word, np.full(4, before), pair)
+        assert ngram_model.interpolated(counts, 60, 1 / 4, mixture).sum() == pytest.approx(1)
+
+
 def test_archives_give_back_what_was_written(spark, tmp_path):
     big = "<p>" + "é text " * 400
     rows = [(1, "http://a/", big), (2, "http://b/", big), (3, None, "small"), (4, "http://c/", "small"), (5, "http://d/", None)]
