@@ -311,62 +311,62 @@ def approx_top_search_terms(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- star schema tables
 
 
-def _dims(spark: SparkSession, folder: str, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-    t = _t(spark, folder)
-    cust = warehouse.replace(star.dim_customer(t.customers), "star", "dim_customer", STAR_TABLES["dim_customer"])
-    prod = warehouse.replace(star.dim_product(t.products), "star", "dim_product", STAR_TABLES["dim_product"])
-    return cust, prod
+def _star_table(spark: SparkSession, name: str, build, warehouse: Warehouse | None) -> DataFrame:
+    """One table of the star, stored in a layer of its own together with the dimensions whose keys it holds.
+    Tables loaded at other times keep their dimensions, so their keys keep their meaning."""
+    with (warehouse or Warehouse(spark)).replacing(name) as put:
+        return build(lambda df, table=name: put(df, table, STAR_TABLES[table]))
 
 
 def dim_customer(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
-    w = warehouse or Warehouse(spark)
-    return w.replace(star.dim_customer(_t(spark, folder).customers), "star", "dim_customer", STAR_TABLES["dim_customer"])
+    return _star_table(spark, "dim_customer", lambda put: put(star.dim_customer(_t(spark, folder).customers)), warehouse)
 
 
 def dim_product(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
-    w = warehouse or Warehouse(spark)
-    return w.replace(star.dim_product(_t(spark, folder).products), "star", "dim_product", STAR_TABLES["dim_product"])
+    return _star_table(spark, "dim_product", lambda put: put(star.dim_product(_t(spark, folder).products)), warehouse)
 
 
 def dim_date(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
-    w = warehouse or Warehouse(spark)
     t = _t(spark, folder)
-    return w.replace(star.dim_date(t.sessions, t.events, t.searches, t.orders), "star", "dim_date", STAR_TABLES["dim_date"])
+    return _star_table(spark, "dim_date", lambda put: put(star.dim_date(t.sessions, t.events, t.searches, t.orders)), warehouse)
+
+
+def _customer_fact(spark: SparkSession, name: str, fact, rows: DataFrame, t: ShopTables, warehouse: Warehouse | None) -> DataFrame:
+    return _star_table(spark, name, lambda put: put(fact(rows, put(star.dim_customer(t.customers), "dim_customer"))), warehouse)
+
+
+def _customer_product_fact(spark: SparkSession, name: str, fact, rows: DataFrame, t: ShopTables, warehouse: Warehouse | None) -> DataFrame:
+    return _star_table(
+        spark, name,
+        lambda put: put(fact(rows, put(star.dim_customer(t.customers), "dim_customer"), put(star.dim_product(t.products), "dim_product"))),
+        warehouse,
+    )
 
 
 def fact_sessions(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
-    w = warehouse or Warehouse(spark)
-    cust = dim_customer(spark, folder, w)
-    df = star.fact_sessions(_t(spark, folder).sessions, cust)
-    return w.replace(df, "star", "fact_sessions", STAR_TABLES["fact_sessions"])
+    t = _t(spark, folder)
+    return _customer_fact(spark, "fact_sessions", star.fact_sessions, t.sessions, t, warehouse)
 
 
 def fact_events(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
-    w = warehouse or Warehouse(spark)
-    cust, prod = _dims(spark, folder, w)
-    df = star.fact_events(_t(spark, folder).events, cust, prod)
-    return w.replace(df, "star", "fact_events", STAR_TABLES["fact_events"])
+    t = _t(spark, folder)
+    return _customer_product_fact(spark, "fact_events", star.fact_events, t.events, t, warehouse)
 
 
 def fact_searches(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
-    w = warehouse or Warehouse(spark)
-    cust, prod = _dims(spark, folder, w)
-    df = star.fact_searches(_t(spark, folder).searches, cust, prod)
-    return w.replace(df, "star", "fact_searches", STAR_TABLES["fact_searches"])
+    t = _t(spark, folder)
+    return _customer_product_fact(spark, "fact_searches", star.fact_searches, t.searches, t, warehouse)
 
 
 def fact_orders(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
-    w = warehouse or Warehouse(spark)
-    cust = dim_customer(spark, folder, w)
-    df = star.fact_orders(_t(spark, folder).orders, cust)
-    return w.replace(df, "star", "fact_orders", STAR_TABLES["fact_orders"])
+    t = _t(spark, folder)
+    return _customer_fact(spark, "fact_orders", star.fact_orders, t.orders, t, warehouse)
 
 
 def fact_order_items(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
-    w = warehouse or Warehouse(spark)
-    prod = dim_product(spark, folder, w)
-    df = star.fact_order_items(_t(spark, folder).order_items, prod)
-    return w.replace(df, "star", "fact_order_items", STAR_TABLES["fact_order_items"])
+    t = _t(spark, folder)
+    build = lambda put: put(star.fact_order_items(t.order_items, put(star.dim_product(t.products), "dim_product")))
+    return _star_table(spark, "fact_order_items", build, warehouse)
 
 
 # ---------------------------------------------------------------- loads, views and exports

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -59,52 +60,62 @@ def transition_counts(events: DataFrame, sessions: DataFrame, customers: DataFra
     )
 
 
-def _argmax_1d(terms: list[tuple[float, int, int]], upper: float) -> float:
-    """Maximise sum y*log(p*c) + (n-y)*log(1-p*c) over p in (0, upper] for (c, n, y) terms."""
+def _most_likely_bases(n: np.ndarray, y: np.ndarray, m: np.ndarray) -> np.ndarray:
+    """The best base probability of each row of ``n`` (entering) and ``y`` (reaching) for given device
+    multipliers, by bisection; no product of the two may exceed 1."""
+    low = np.zeros(len(n))
+    high = 1 / np.where(n > 0, m, 0).max(1)
+    for _ in range(60):
+        p = (low + high) / 2
+        slope = (y / p[:, None] - (n - y) * m / np.maximum(1 - p[:, None] * m, 1e-300)).sum(1)
+        low, high = np.where(slope > 0, p, low), np.where(slope > 0, high, p)
+    return high
 
-    def grad(p: float) -> float:
-        g = 0.0
-        for c, n, y in terms:
-            g += y / p - (n - y) * c / (1.0 - p * c) if p * c < 1 else -math.inf
-        return g
 
-    lo, hi = 1e-12, upper
-    if grad(hi * (1 - 1e-12)) >= 0:
-        return hi
-    for _ in range(200):
-        mid = (lo + hi) / 2
-        if grad(mid) > 0:
-            lo = mid
-        else:
-            hi = mid
-    return (lo + hi) / 2
-
-
-def fit_step_model(cells: list[tuple[str, str, str, int, int]], iterations: int = 500) -> tuple[dict, dict]:
+def fit_step_model(cells: list[tuple[str, str, str, int, int]]) -> tuple[dict, dict]:
     """Maximum-likelihood ``b[(segment, step)]`` and ``m[device]`` (``m`` of the base device is 1)
-    from ``(segment, device, step, entering, reaching)`` cells, by alternating exact 1-D maxima
-    (the log-likelihood is concave in the logarithms of the parameters)."""
+    from ``(segment, device, step, entering, reaching)`` cells.
+
+    The log-likelihood is concave in the logarithms of all parameters, also where a product reaches 1. So
+    the multipliers, two at most, are found by nested golden-section search, each with its best bases."""
     cells = [c for c in cells if c[3] > 0]
-    base_keys = sorted({(s, k) for s, _, k, _, _ in cells})
-    devices = sorted({d for _, d, _, _, _ in cells})
-    b = {key: 0.5 for key in base_keys}
-    m = {d: 1.0 for d in devices}
-    for _ in range(iterations):
-        before = (dict(b), dict(m))
-        for key in base_keys:
-            terms = [(m[d], n, y) for s, d, k, n, y in cells if (s, k) == key]
-            b[key] = _argmax_1d(terms, 1.0 / max(c for c, _, _ in terms))
-        for d in devices:
-            if d == BASE_DEVICE:
-                continue
-            terms = [(b[(s, k)], n, y) for s, dd, k, n, y in cells if dd == d]
-            m[d] = _argmax_1d(terms, 1.0 / max(c for c, _, _ in terms))
-        change = max(
-            [abs(b[k] - before[0][k]) / max(b[k], 1e-12) for k in b] + [abs(m[d] - before[1][d]) / max(m[d], 1e-12) for d in m]
-        )
-        if change < 1e-10:
-            break
-    return b, m
+    keys, devices = sorted({(s, k) for s, _, k, _, _ in cells}), sorted({d for _, d, _, _, _ in cells})
+    if not cells:
+        return {}, {}
+    n, y = np.zeros((2, len(keys), len(devices)))
+    for s, d, k, entering, reaching in cells:
+        n[keys.index((s, k)), devices.index(d)] += entering
+        y[keys.index((s, k)), devices.index(d)] += reaching
+
+    def likelihood(m: np.ndarray) -> float:
+        p = _most_likely_bases(n, y, m)[:, None] * m
+        return float((y * np.log(p)).sum() + ((n - y) * np.log(np.maximum(1 - p, 1e-300))).sum())
+
+    def best(m: np.ndarray, free: list[int]) -> tuple[float, np.ndarray]:
+        if not free:
+            return likelihood(m), m
+
+        def at(x: float) -> tuple[float, np.ndarray]:
+            tried = m.copy()
+            tried[free[0]] = math.exp(x)
+            return best(tried, free[1:])
+
+        low, high, golden = math.log(1e-6), math.log(1e6), (math.sqrt(5) - 1) / 2
+        left, right = high - golden * (high - low), low + golden * (high - low)
+        f_left, f_right = at(left), at(right)
+        while high - low > 1e-7:
+            if f_left[0] > f_right[0]:
+                high, right, f_right = right, left, f_left
+                left = high - golden * (high - low)
+                f_left = at(left)
+            else:
+                low, left, f_left = left, right, f_right
+                right = low + golden * (high - low)
+                f_right = at(right)
+        return max(f_left, f_right, key=lambda found: found[0])
+
+    _, m = best(np.ones(len(devices)), [i for i, d in enumerate(devices) if d != BASE_DEVICE])
+    return dict(zip(keys, _most_likely_bases(n, y, m).tolist())), dict(zip(devices, m.tolist()))
 
 
 def step_probability_fit(events: DataFrame, sessions: DataFrame, customers: DataFrame) -> DataFrame:

@@ -39,6 +39,17 @@ def dim_product(products: DataFrame) -> DataFrame:
     return dense_keys(products, ["product_id"], "product_key").withColumn("product_key", F.col("product_key").cast("int")).select(*DIM_PRODUCT.column_names)
 
 
+def merged_dimension(stored: DataFrame, rows: DataFrame, natural: str, surrogate: str) -> DataFrame:
+    """``stored`` brought up to date with ``rows`` (one per ``natural`` id): known ids take the new values
+    and keep their key, new ids are numbered on from the highest key in id order."""
+    known = stored.select(natural, surrogate)
+    highest = stored.agg(F.max(surrogate)).first()[0] or 0
+    updated = rows.join(known, natural)
+    added = dense_keys(rows.join(known, natural, "left_anti"), [natural], surrogate, first=highest + 1)
+    added = added.withColumn(surrogate, F.col(surrogate).cast("int"))
+    return stored.join(rows, natural, "left_anti").unionByName(updated).unionByName(added).select(*stored.columns)
+
+
 def activity_bounds(sessions: DataFrame, events: DataFrame, searches: DataFrame, orders: DataFrame) -> DataFrame:
     """One row: the earliest and latest activity date (NULL when there is none)."""
     parts = [

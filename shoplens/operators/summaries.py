@@ -81,12 +81,13 @@ def zero_result_terms(searches: DataFrame, k: int = 20) -> DataFrame:
 # ---------------------------------------------------------------- approximate
 
 
-def approx_daily_customers(events: DataFrame, relative_error: float = 0.02) -> DataFrame:
-    """Per event day: an estimate of the distinct customers active (HyperLogLog++)."""
+def approx_daily_customers(events: DataFrame, precision: int = 14) -> DataFrame:
+    """Per event day: an estimate of the distinct customers active, from a sketch of 2**``precision`` cells
+    (standard error 0.8 % by default; small counts are nearly exact)."""
     return (
         events.where(F.col("event_timestamp").isNotNull())
         .groupBy(F.to_date("event_timestamp").alias("event_date"))
-        .agg(F.approx_count_distinct("customer_id", relative_error).cast("bigint").alias("customers"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", F.lit(precision))).cast("bigint").alias("customers"))
     )
 
 

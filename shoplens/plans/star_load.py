@@ -7,19 +7,33 @@ run changes none.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators import star
+from shoplens.operators.joins import lookup_join
 from shoplens.schemas import STAR_TABLES
 from shoplens.sources.storage import Warehouse
 
 LAYER = "star"
+OPEN_CUSTOMERS = "open_customers"
+# Facts that name a customer: the raw table and the id of their rows.
+CUSTOMER_FACTS = {
+    "fact_sessions": ("sessions", "session_id"),
+    "fact_events": ("events", "event_id"),
+    "fact_searches": ("searches", "search_id"),
+    "fact_orders": ("orders", "order_id"),
+}
 
 
-def load_star_schema(raw: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
+def load_star_schema(raw: dict[str, DataFrame], warehouse: Warehouse, updatable: bool = False) -> DataFrame:
     """Build and write the three dimensions, then the five facts; return ``table_name,
-    row_count`` of each star table as written."""
+    row_count`` of each star table as written.
+
+    An ``updatable`` star also keeps, in the table ``open_customers``, which facts name a customer that
+    is not known yet, so that ``plans.star_update`` can fill their keys later."""
     spark = next(iter(raw.values())).sparkSession
     with warehouse.replacing(LAYER) as replace:
 
@@ -34,9 +48,21 @@ def load_star_schema(raw: dict[str, DataFrame], warehouse: Warehouse) -> DataFra
         put("fact_searches", star.fact_searches(raw["searches"], dim_c, dim_p))
         put("fact_orders", star.fact_orders(raw["orders"], dim_c))
         put("fact_order_items", star.fact_order_items(raw["order_items"], dim_p))
+        if updatable:
+            replace(open_customers(raw, dim_c), OPEN_CUSTOMERS)
     return star_row_counts(spark, warehouse)
 
 
+def open_customers(raw: dict[str, DataFrame], dim_customer: DataFrame) -> DataFrame:
+    """``fact, id, customer_id`` of the facts whose customer the dimension lacks."""
+    rows = [
+        raw[entity].where("customer_id is not null").select(F.lit(fact).alias("fact"), F.col(key).alias("id"), "customer_id")
+        for fact, (entity, key) in CUSTOMER_FACTS.items()
+    ]
+    looked = lookup_join(reduce(DataFrame.unionByName, rows), dim_customer.select("customer_id", "customer_key"), "customer_id")
+    return looked.where("customer_key is null").dropDuplicates(["fact", "id"]).select("fact", "id", "customer_id")
+
+
 def star_row_counts(spark, warehouse: Warehouse) -> DataFrame:
     parts = [
         warehouse.read(LAYER, name).agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(

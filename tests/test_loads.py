@@ -93,6 +93,25 @@ def test_star_load_twice_equals_once(spark, sf, tmp_path):
     assert spark.table("t_star_star.fact_orders").count() == first["fact_orders"]
 
 
+def test_later_jobs_leave_the_customers_of_stored_facts_alone(spark, sf, tmp_path):
+    wh = Warehouse(spark, str(tmp_path), prefix="t_alone")
+    tables = ShopTables(spark, sf)
+    customers = lambda layer: {
+        r["order_id"]: r["customer_id"]
+        for r in wh.read(layer, "fact_orders").join(wh.read(layer, "dim_customer"), "customer_key").select("order_id", "customer_id").collect()
+    }
+    jobs.fact_orders(spark, sf, wh)
+    before = customers("fact_orders")
+    # A made-up customer that sorts first, so that all keys of a new dimension move on by one.
+    folder = str(tmp_path / "later")
+    first = tables.customers.limit(1).withColumn("customer_id", F.lit("A000000000"))
+    tables.customers.unionByName(first).write.parquet(f"{folder}/shop_customers.parquet")
+    tables.sessions.write.parquet(f"{folder}/shop_sessions.parquet")
+    jobs.fact_sessions(spark, folder, wh)
+    jobs.dim_customer(spark, folder, wh)
+    assert before and customers("fact_orders") == before
+
+
 def test_quarantine_keeps_valid_rows_and_explains_rejects(spark, data_root, tmp_path):
     folder = str(data_root / "odd")
     wh = Warehouse(spark, root=str(tmp_path / "wh"), prefix="t_quarantine")

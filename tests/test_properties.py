@@ -37,7 +37,7 @@ def test_approx_daily_customers_close_to_exact(spark, folder):
     )
     assert set(got) == set(exact)
     for day, n in exact.items():
-        assert abs(got[day] - n) <= max(2, 0.08 * n), (day, got[day], n)
+        assert abs(got[day] - n) <= 0.05 * n, (day, got[day], n)
 
 
 def test_approx_percentiles_are_group_values_of_the_right_rank(spark, folder):
@@ -56,7 +56,7 @@ def test_approx_percentiles_are_group_values_of_the_right_rank(spark, folder):
         for q, v in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
             assert float(v) in values
             rank = sum(x <= float(v) for x in values) / len(values)
-            assert rank >= q - 0.02 and sum(x < float(v) for x in values) / len(values) <= q + 0.02
+            assert rank >= q - 0.01 and sum(x < float(v) for x in values) / len(values) <= q + 0.01
 
 
 def test_approx_top_terms_match_exact_counts(spark, folder):
@@ -93,6 +93,12 @@ def test_step_model_recovers_known_parameters():
     assert abs(fm["desktop"] - 0.6) < 0.03
 
 
+def test_step_model_finds_the_optimum_where_every_session_goes_on():
+    cells = [("New", "mobile", "checkout", 100, 60), ("New", "desktop", "checkout", 100, 100)]
+    b, m = fit_step_model(cells)
+    assert b["New", "checkout"] == pytest.approx(0.6, rel=1e-4) and m["desktop"] == pytest.approx(1 / 0.6, rel=1e-4)
+
+
 def test_step_probability_fit_is_a_probability_table(spark, data_root):
     got = jobs.step_probability_fit(spark, str(data_root / "sf0.01")).collect()
     base = {(r["customer_segment"], r["step"]): r["value"] for r in got if r["kind"] == "base"}
