@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import commerce, customers, products, quality, reports, star, summaries
+from shoplens.operators import attribution, catalogue_search, commerce, customers, forecasts, products, quality, recommendations, reports, star, summaries
 from shoplens.schemas import STAR_TABLES
 from shoplens.sources.storage import Warehouse
 from shoplens.sources.tables import FILE_STEMS, ShopTables
@@ -20,6 +20,8 @@ from shoplens.sources.tables import FILE_STEMS, ShopTables
 TENURE_AS_OF = dt.date(2025, 1, 1)
 RFM_AS_OF = dt.date(2025, 1, 1)
 QUALITY_AS_OF = dt.date(2025, 7, 1)
+FORECAST_AS_OF = dt.date(2024, 12, 1)
+RECOMMEND_AS_OF = dt.datetime(2024, 12, 1)
 FUTURE_EVENTS_AFTER = dt.datetime(2025, 7, 1)
 
 
@@ -308,6 +310,26 @@ def approx_top_search_terms(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.approx_top_search_terms(_t(spark, folder).searches)
 
 
+def channel_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return attribution.channel_attribution(t.orders, t.sessions)
+
+
+def missed_search_results(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return catalogue_search.missed_search_results(t.searches, t.products)
+
+
+def demand_forecast(spark: SparkSession, folder: str, as_of: dt.date = FORECAST_AS_OF) -> DataFrame:
+    t = _t(spark, folder)
+    return forecasts.demand_forecast(t.products, t.orders, t.order_items, as_of)
+
+
+def product_recommendations(spark: SparkSession, folder: str, as_of: dt.datetime = RECOMMEND_AS_OF) -> DataFrame:
+    t = _t(spark, folder)
+    return recommendations.recommendations(t.events, t.products, as_of)
+
+
 # ---------------------------------------------------------------- star schema tables
 
 
