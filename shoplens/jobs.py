@@ -11,10 +11,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import attribution, catalogue_search, commerce, customers, forecasts, products, quality, recommendations, reports, star, summaries
-from shoplens.schemas import STAR_TABLES
+from shoplens.operators import attribution, catalogue_search, commerce, costs, customers, forecasts, products, quality, recommendations, reports, star, summaries
+from shoplens.schemas import COST_CHANGES, STAR_TABLES
 from shoplens.sources.storage import Warehouse
-from shoplens.sources.tables import FILE_STEMS, ShopTables
+from shoplens.sources.tables import FILE_STEMS, ShopTables, read_parquet_table
 
 # Default reference days of the dated reports.
 TENURE_AS_OF = dt.date(2025, 1, 1)
@@ -325,6 +325,12 @@ def demand_forecast(spark: SparkSession, folder: str, as_of: dt.date = FORECAST_
     return forecasts.demand_forecast(t.products, t.orders, t.order_items, as_of)
 
 
+def product_cost_history(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    changes = read_parquet_table(spark, f"{folder.rstrip('/')}/shop_cost_changes.parquet", COST_CHANGES)
+    return costs.product_cost_history(changes, t.orders, t.order_items)
+
+
 def product_recommendations(spark: SparkSession, folder: str, as_of: dt.datetime = RECOMMEND_AS_OF) -> DataFrame:
     t = _t(spark, folder)
     return recommendations.recommendations(t.events, t.products, as_of)

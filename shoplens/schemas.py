@@ -183,6 +183,18 @@ CHECKOUT_TERMS = TableSpec(
     references=(("event_id", "events"),),
 )
 
+# Unit costs as they were recorded; not part of the raw layer's loads.
+COST_CHANGES = TableSpec(
+    "cost_changes",
+    (
+        _s("change_id", 20),
+        _s("product_id", 10),
+        _c("changed_at", T.TimestampNTZType()),
+        _c("cost", MONEY),
+    ),
+    references=(("product_id", "products"),),
+)
+
 RAW_TABLES: dict[str, TableSpec] = {
     t.name: t for t in (CUSTOMERS, PRODUCTS, SESSIONS, EVENTS, SEARCHES, ORDERS, ORDER_ITEMS)
 }

@@ -9,7 +9,7 @@ import pytest
 from conftest import duck
 from helpers import assert_same_rows
 from shoplens import jobs
-from shoplens.operators import commerce, customers, products, quality, reports, summaries
+from shoplens.operators import commerce, costs, customers, products, quality, reports, summaries
 
 CASES = {
     "executive_overview": reports.EXECUTIVE_OVERVIEW_SQL,
@@ -30,6 +30,7 @@ CASES = {
     "out_of_stock_demand": products.OUT_OF_STOCK_DEMAND_SQL,
     "product_co_views": products.PRODUCT_CO_VIEWS_SQL,
     "basket_pairs": products.BASKET_PAIRS_SQL,
+    "product_cost_history": costs.PRODUCT_COST_HISTORY_SQL,
     "product_catalog": products.PRODUCT_CATALOG_SQL,
     "search_vocabulary": products.SEARCH_VOCABULARY_SQL,
     "customer_lifetime_value": customers.CUSTOMER_LIFETIME_VALUE_SQL,
