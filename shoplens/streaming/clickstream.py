@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import FUNNEL_STEPS, as_instant, as_wall_clock
 from shoplens.schemas import EVENTS, ORDERS
+from shoplens.sources.storage import Warehouse
+
+# The warehouse layer that holds the results kept up to date by streams.
+LAYER = "live"
 
 # Events up to 30 days late count, so state outlives the thirtieth day.
 LATENESS = "30 days 1 minute"
@@ -81,10 +85,14 @@ def ingest_events(
     return spark.read.schema(EVENTS.schema).parquet(target_dir)
 
 
-def _complete_into(result: DataFrame, target_dir: str, checkpoint_dir: str) -> None:
+def _complete_into(result: DataFrame, table: str, target_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Keep ``table`` of the warehouse at ``target_dir`` equal to the whole aggregate. Each batch replaces it in one step,
+    so readers always find a complete result, and a failed batch leaves the last one."""
     _state_on_disk(result.sparkSession)
+    warehouse = Warehouse(result.sparkSession, target_dir)
+
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target_dir)
+        warehouse.replace(batch, LAYER, table)
 
     q = (
         result.writeStream.outputMode("complete")
@@ -94,6 +102,7 @@ def _complete_into(result: DataFrame, target_dir: str, checkpoint_dir: str) -> N
         .start()
     )
     q.awaitTermination()
+    return warehouse.read(LAYER, table)
 
 
 def hourly_event_counts_plan(events: DataFrame) -> DataFrame:
@@ -113,8 +122,7 @@ def hourly_event_counts_plan(events: DataFrame) -> DataFrame:
 
 
 def hourly_event_counts(spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str) -> DataFrame:
-    _complete_into(hourly_event_counts_plan(read_stream(spark, source_dir, EVENTS.schema)), target_dir, checkpoint_dir)
-    return spark.read.parquet(target_dir)
+    return _complete_into(hourly_event_counts_plan(read_stream(spark, source_dir, EVENTS.schema)), "hourly_event_counts", target_dir, checkpoint_dir)
 
 
 def daily_funnel_plan(events: DataFrame) -> DataFrame:
@@ -130,8 +138,7 @@ def daily_funnel_plan(events: DataFrame) -> DataFrame:
 
 
 def daily_funnel(spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str) -> DataFrame:
-    _complete_into(daily_funnel_plan(read_stream(spark, source_dir, EVENTS.schema)), target_dir, checkpoint_dir)
-    return spark.read.parquet(target_dir)
+    return _complete_into(daily_funnel_plan(read_stream(spark, source_dir, EVENTS.schema)), "daily_funnel", target_dir, checkpoint_dir)
 
 
 def hourly_order_revenue_plan(orders: DataFrame) -> DataFrame:
@@ -150,5 +157,4 @@ def hourly_order_revenue_plan(orders: DataFrame) -> DataFrame:
 
 
 def hourly_order_revenue(spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str) -> DataFrame:
-    _complete_into(hourly_order_revenue_plan(read_stream(spark, source_dir, ORDERS.schema)), target_dir, checkpoint_dir)
-    return spark.read.parquet(target_dir)
+    return _complete_into(hourly_order_revenue_plan(read_stream(spark, source_dir, ORDERS.schema)), "hourly_order_revenue", target_dir, checkpoint_dir)
