@@ -11,8 +11,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import attribution, catalogue_search, commerce, costs, customers, forecasts, products, quality, recommendations, reports, star, summaries
-from shoplens.schemas import COST_CHANGES, STAR_TABLES
+from shoplens.operators import (
+    attribution, audiences, catalogue_search, commerce, corrections, costs, customers, forecasts, identities, products, quality, recommendations,
+    reports, star, summaries,
+)
+from shoplens.schemas import COST_CHANGES, EVENT_LOADS, STAR_TABLES
 from shoplens.sources.storage import Warehouse
 from shoplens.sources.tables import FILE_STEMS, ShopTables, read_parquet_table
 
@@ -320,6 +323,25 @@ def missed_search_results(spark: SparkSession, folder: str) -> DataFrame:
     return catalogue_search.missed_search_results(t.searches, t.products)
 
 
+def search_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    return corrections.search_corrections(_t(spark, folder).searches)
+
+
+def customer_identities(spark: SparkSession, folder: str) -> DataFrame:
+    return identities.customer_identities(_t(spark, folder).customers)
+
+
+def funnel_as_reported(spark: SparkSession, folder: str) -> DataFrame:
+    loads = read_parquet_table(spark, f"{folder.rstrip('/')}/shop_event_loads.parquet", EVENT_LOADS)
+    return audiences.funnel_as_reported(_t(spark, folder).events, loads)
+
+
+def audience_by_period(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store the hourly sketches, then answer all periods from what is stored."""
+    hourly = audiences.hourly_audience(_t(spark, folder).events)
+    return audiences.audience_by_period((warehouse or Warehouse(spark)).replace(hourly, "summaries", "hourly_audience"))
+
+
 def demand_forecast(spark: SparkSession, folder: str, as_of: dt.date = FORECAST_AS_OF) -> DataFrame:
     t = _t(spark, folder)
     return forecasts.demand_forecast(t.products, t.orders, t.order_items, as_of)

@@ -98,7 +98,11 @@ def attribute_searches(searches: DataFrame, events: DataFrame, products: DataFra
     one-unit list price credited when it is."""
     bought = session_purchase(events).select("session_id", F.col("product_id").alias("purchased_product_id"))
     s = searches.select("search_id", "session_id", "clicked_product_id", "results_count")
-    with_purchase = s.join(bought, "session_id", "left")
+    return credit_searches(s.join(bought, "session_id", "left"), products)
+
+
+def credit_searches(with_purchase: DataFrame, products: DataFrame) -> DataFrame:
+    """Searches with their session's ``purchased_product_id``: whether the click led to it, and the revenue credited."""
     prices = products.where(F.col("product_id").isNotNull()).select(
         F.col("product_id").alias("clicked_product_id"), F.col("price").alias("_price"), F.lit(True).alias("_known")
     )

@@ -195,6 +195,13 @@ COST_CHANGES = TableSpec(
     references=(("product_id", "products"),),
 )
 
+# When each event first reached the raw layer; not part of its loads either.
+EVENT_LOADS = TableSpec(
+    "event_loads",
+    (_s("event_id", 20), _c("loaded_at", T.TimestampNTZType())),
+    references=(("event_id", "events"),),
+)
+
 RAW_TABLES: dict[str, TableSpec] = {
     t.name: t for t in (CUSTOMERS, PRODUCTS, SESSIONS, EVENTS, SEARCHES, ORDERS, ORDER_ITEMS)
 }

@@ -54,6 +54,13 @@ def _run(query, available_now: bool) -> None:
         query.stop()
 
 
+def append_stream(rows: DataFrame, target_dir: str, checkpoint_dir: str) -> None:
+    """Append what newly arrived files yield to the Parquet folder ``target_dir``, each batch once."""
+    _state_on_disk(rows.sparkSession)
+    writer = rows.writeStream.format("parquet").option("path", target_dir).option("checkpointLocation", checkpoint_dir)
+    writer.outputMode("append").trigger(availableNow=True).start().awaitTermination()
+
+
 def ingest_events(
     spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str, files_per_batch: int | None = 1,
     max_batches: int | None = None,

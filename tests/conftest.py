@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 SHOP_FILES = (
     "shop_customers", "shop_products", "shop_sessions", "shop_events", "shop_searches",
-    "checkout_terms", "shop_orders", "shop_order_items", "shop_cost_changes",
+    "checkout_terms", "shop_orders", "shop_order_items", "shop_cost_changes", "shop_event_loads",
 )
 
 

@@ -9,7 +9,7 @@ import pytest
 from conftest import duck
 from helpers import assert_same_rows
 from shoplens import jobs
-from shoplens.operators import commerce, costs, customers, products, quality, reports, summaries
+from shoplens.operators import audiences, commerce, costs, customers, products, quality, reports, summaries
 
 CASES = {
     "executive_overview": reports.EXECUTIVE_OVERVIEW_SQL,
@@ -19,6 +19,7 @@ CASES = {
     "channel_performance": reports.CHANNEL_PERFORMANCE_SQL,
     "device_performance": reports.DEVICE_PERFORMANCE_SQL,
     "segment_performance": reports.SEGMENT_PERFORMANCE_SQL,
+    "funnel_as_reported": audiences.FUNNEL_AS_REPORTED_SQL,
     "daily_overview": reports.DAILY_OVERVIEW_SQL,
     "hourly_traffic": reports.HOURLY_TRAFFIC_SQL,
     "product_performance": products.PRODUCT_PERFORMANCE_SQL,
