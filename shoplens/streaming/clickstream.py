@@ -128,8 +128,8 @@ def hourly_event_counts_plan(events: DataFrame) -> DataFrame:
     )
 
 
-def hourly_event_counts(spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str) -> DataFrame:
-    return _complete_into(hourly_event_counts_plan(read_stream(spark, source_dir, EVENTS.schema)), "hourly_event_counts", target_dir, checkpoint_dir)
+def hourly_event_counts(spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+    return _complete_into(hourly_event_counts_plan(read_stream(spark, source_dir, EVENTS.schema, files_per_batch)), "hourly_event_counts", target_dir, checkpoint_dir)
 
 
 def daily_funnel_plan(events: DataFrame) -> DataFrame:
@@ -144,8 +144,8 @@ def daily_funnel_plan(events: DataFrame) -> DataFrame:
     return agg.select(F.to_date(as_wall_clock("event_day")).alias("event_date"), *[f"{s}_sessions" for s in FUNNEL_STEPS])
 
 
-def daily_funnel(spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str) -> DataFrame:
-    return _complete_into(daily_funnel_plan(read_stream(spark, source_dir, EVENTS.schema)), "daily_funnel", target_dir, checkpoint_dir)
+def daily_funnel(spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+    return _complete_into(daily_funnel_plan(read_stream(spark, source_dir, EVENTS.schema, files_per_batch)), "daily_funnel", target_dir, checkpoint_dir)
 
 
 def hourly_order_revenue_plan(orders: DataFrame) -> DataFrame:
@@ -163,5 +163,5 @@ def hourly_order_revenue_plan(orders: DataFrame) -> DataFrame:
     return agg.select(as_wall_clock("w.start").alias("window_start"), "orders", "completed_orders", "revenue")
 
 
-def hourly_order_revenue(spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str) -> DataFrame:
-    return _complete_into(hourly_order_revenue_plan(read_stream(spark, source_dir, ORDERS.schema)), "hourly_order_revenue", target_dir, checkpoint_dir)
+def hourly_order_revenue(spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+    return _complete_into(hourly_order_revenue_plan(read_stream(spark, source_dir, ORDERS.schema, files_per_batch)), "hourly_order_revenue", target_dir, checkpoint_dir)
