@@ -24,6 +24,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.operators.joins import lookup_join
+
 #: An empty skippable frame: magic number 0x184D2A50 and length 0, both little-endian.
 BETWEEN = "P*M\x18\x00\x00\x00\x00"
 #: Magic number of the skippable frame that holds the dictionary.
@@ -33,6 +35,8 @@ DICTIONARY_BYTES = 32 << 10
 SAMPLE_ROWS, SAMPLE_BYTES = 400, 1 << 16
 #: Equal payloads of at least so many bytes are stored once.
 REVISIT_BYTES = 1000
+#: An archive is read whole by one task, so each holds at most so many records (about 150 MB of usual pages).
+RECORDS_PER_ARCHIVE = 10_000
 
 RECORD = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
@@ -53,7 +57,7 @@ def with_revisits(pages: DataFrame, revisit_bytes: int = REVISIT_BYTES) -> DataF
         .agg(F.max("page_id").alias("kept_by"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     )
     revisit = F.col("kept_by") != F.coalesce("page_id", F.col("kept_by") - 1)
-    return rows.join(shared, "payload_digest", "left").select(
+    return lookup_join(rows, shared, "payload_digest").select(
         "page_id", "url", "payload_bytes", "payload_digest", F.when(revisit, F.col("kept_by")).alias("refers_to"),
         F.when(revisit, F.lit(None)).otherwise(F.col("payload")).alias("payload"),
     )
@@ -98,17 +102,23 @@ def dictionary(pages: DataFrame) -> bytes:
         return b""
 
 
-def write_archives(pages: DataFrame, path: str, level: int = 3) -> None:
-    """Writes ``pages`` (page_id, url, html) as WARC files below ``path``, one per partition; see ``with_revisits``."""
+def write_archives(pages: DataFrame, path: str, level: int = 3, records: int = RECORDS_PER_ARCHIVE) -> None:
+    """Writes ``pages`` (page_id, url, html) as WARC files of at most ``records`` records below ``path``; see
+    ``with_revisits``. Spark starts a file after every ``records + 1`` frames, so each of these runs begins with the dictionary."""
     words = dictionary(pages)
 
     def frames(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         packer = zstandard.ZstdCompressor(level=level, dict_data=zstandard.ZstdCompressionDict(words) if words else None)
-        yield pd.DataFrame({"value": [struct.pack("<II", DICTIONARY_FRAME, len(words)) + words]})
+        start, n = struct.pack("<II", DICTIONARY_FRAME, len(words)) + words, 0
         for batch in batches:
-            yield pd.DataFrame({"value": [packer.compress(record) for record in _records(batch)]})
+            out = []
+            for record in _records(batch):
+                out += [start] * (n % records == 0) + [packer.compress(record)]
+                n += 1
+            yield pd.DataFrame({"value": out})
 
-    with_revisits(pages).mapInPandas(frames, "value binary").select(F.col("value").cast("string")).write.option("lineSep", BETWEEN).text(path)
+    lines = with_revisits(pages).mapInPandas(frames, "value binary").select(F.col("value").cast("string"))
+    lines.write.option("lineSep", BETWEEN).option("maxRecordsPerFile", records + 1).text(path)
 
 
 def _read_record(source: io.BufferedReader) -> dict | None:
@@ -138,7 +148,7 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
 
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for content in batch["content"]:
+            for content in filter(len, batch["content"]):
                 size = struct.unpack_from("<II", content)[1]
                 words = zstandard.ZstdCompressionDict(content[8 : 8 + size]) if size else None
                 stream = zstandard.ZstdDecompressor(dict_data=words).stream_reader(io.BytesIO(content), read_across_frames=True)
