@@ -38,9 +38,9 @@ def _cell(hashes: np.ndarray) -> np.ndarray:
 
 
 def item_anchors(items: DataFrame, common: np.ndarray, window: int = WINDOW, anchors: int = ANCHORS) -> DataFrame:
-    """item_id, place, key (hash) of the rarest words of each window of ``items`` (item_id, text), the
-    item's words, and how many of its anchors one window has at least. ``common`` has word counts by
-    cell; ties go to the earlier place."""
+    """item_id, place, key (hash) of the rarest words of each window of ``items`` (item_id, text), and how many
+    of its anchors one window has at least. The item's words stand in its first row only, so long items take
+    no more room than their text. ``common`` has word counts by cell; ties go to the earlier place."""
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -55,7 +55,7 @@ def item_anchors(items: DataFrame, common: np.ndarray, window: int = WINDOW, anc
                     places = np.unique(rarest)
                     out.append(pd.DataFrame({
                         "item_id": batch["item_id"].iloc[first + i], "place": places, "key": own[places].view(np.int64),
-                        "item": [own.tobytes()] * len(places), "needed": min(anchors, length),
+                        "item": [own.tobytes()] + [None] * (len(places) - 1), "needed": min(anchors, length),
                     }))
             if out:
                 yield pd.concat(out)
@@ -151,8 +151,10 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, slack
     found = kept(lists.where(F.size("lists") >= F.col("needed")).mapInPandas(agree, "doc long, item_id string, at long, near boolean"))
     hit_docs = bit_map(found.select(F.col("doc").alias("key")))
     texts = _only(docs, lambda doc: in_map(hit_docs, doc)).dropDuplicates(["doc"])
-    whole = anchors.groupBy("item_id").agg(F.first("item").alias("item"))
-    tried = found.join(whole, "item_id").groupBy("doc").agg(F.collect_list(F.struct("item_id", "item", "at", "near")).alias("tries"))
+    whole = anchors.where("item is not null").groupBy("item_id").agg(F.first("item").alias("item"))
+    places = [F.collect_list(F.when(F.col("near") == near, F.col("at"))).alias(name) for name, near in (("exact", False), ("near", True))]
+    tried = found.groupBy("doc", "item_id").agg(*places).join(whole, "item_id")
+    tried = tried.groupBy("doc").agg(F.collect_list(F.struct("item_id", "item", "exact", "near")).alias("tries"))
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -160,13 +162,13 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, slack
             for doc, text, tries in zip(batch["doc"], batch["text"], batch["tries"]):
                 words = words_of([text.encode("utf-8", "surrogatepass")], NOT_IN_WORDS).hashes
                 hits, exactly, near = [np.zeros(0, np.int64)], set(), set()
-                for one in sorted(tries, key=lambda one: one["near"]):
+                for one in tries:
                     name, item = one["item_id"], np.frombuffer(one["item"], np.uint64)
-                    if not one["near"]:
-                        hits.append(_exact(words, item, one["at"], window))
-                        if len(hits[-1]):
-                            exactly.add(name)
-                    elif name not in exactly and name not in near and _near(words, item, one["at"], window, slack):
+                    laid = [_exact(words, item, at, window) for at in one["exact"]]
+                    if any(map(len, laid)):
+                        hits += laid
+                        exactly.add(name)
+                    elif any(_near(words, item, at, window, slack) for at in one["near"]):
                         near.add(name)
                 if exactly or near:
                     out.append((doc, np.unique(np.concatenate(hits)), sorted(exactly), sorted(near)))

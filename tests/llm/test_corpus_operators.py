@@ -111,6 +111,17 @@ def test_words_close_together_are_a_proximity_match(spark):
     assert {r.doc_id: (r.n_hit, list(r.items), list(r.near_items)) for r in found} == {1: (0, [], ["1"]), 2: (0, [], ["1"]), 3: (0, [], [])}
 
 
+def test_an_item_as_long_as_a_book_is_found_in_bounded_memory(spark):
+    pick = random.Random(3)
+    book = [f"w{pick.randrange(60_000)}" for _ in range(50_000)]
+    rows = [(1, " ".join(["before"] * 5 + book + ["after"])), (2, "a b c " + " ".join(book[20_000:20_030]) + " d"), (3, " ".join(book[:9]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(book))], "item_id long, text string")
+    anchors = decontamination.item_anchors(items, np.ones(1 << 20, np.int64))
+    assert anchors.agg(F.sum(F.octet_length("item"))).first()[0] == 8 * len(book)
+    assert {r.doc_id: (r.n_words, r.n_hit) for r in decontamination.contamination(docs, items).collect()} == {1: (50_006, 50_000), 2: (34, 30), 3: (9, 0)}
+
+
 def test_repeated_strings_equal_brute_force(docs, rows):
     data = [(text or "").encode() for _, text in rows]
     seen = Counter(t[i : i + 200] for t in data for i in range(len(t) - 199))
@@ -251,6 +262,26 @@ def test_archives_give_back_what_was_written(spark, tmp_path):
         assert page == 1 or found[page].payload == payload
 
 
+def test_archives_split_and_each_part_reads_alone(spark, tmp_path):
+    copy = "<p>copied page " * 100
+    rows = [(i, f"http://a/{i}", copy if i % 3 == 0 else f"<p>page {i} " * (i % 90)) for i in range(250)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    warc.write_archives(pages, str(tmp_path / "archive"), records=40)
+    parts = sorted((tmp_path / "archive").glob("part-*"))
+    assert len(parts) >= 7
+    sizes, found = [], {}
+    for part in parts:
+        records = warc.read_archives(spark, str(part)).collect()
+        sizes.append(len(records))
+        found |= {r.page_id: r for r in records}
+    assert max(sizes) == 40 and sum(sizes) == len(found) == 250
+    for page, _, html in rows:
+        revisit = page % 3 == 0 and page != 249
+        assert found[page].refers_to == (249 if revisit else None) and (revisit or found[page].payload == html.encode())
+    warc.write_archives(pages.limit(0), str(tmp_path / "none"))
+    assert warc.read_archives(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_boundaries_have_the_least_padding():
     longest, rows = np.array([1, 2, 5, 9, 20, 21, 40]), np.array([5, 3, 4, 1, 2, 2, 1])
     cost = lambda ends: sum((min(e for e in ends if e >= x) - x) * n for x, n in zip(longest, rows))
