@@ -76,10 +76,11 @@ def postings(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
                 at = at[np.lexsort((at, words.hashes[at], words.text[at]))]
                 key, text, place = words.hashes[at], words.text[at], at - words.first[words.text[at]]
                 starts = np.flatnonzero((np.diff(key, prepend=~key[:1]) != 0) | (np.diff(text, prepend=-1) != 0))
-                yield pd.DataFrame({
-                    "key": key[starts].view(np.int64), "doc": batch["doc"].to_numpy()[first + text[starts]],
-                    "places": np.split(place, starts[1:]) if len(starts) else [],
-                })
+                if len(starts):
+                    yield pd.DataFrame({
+                        "key": key[starts].view(np.int64), "doc": batch["doc"].to_numpy()[first + text[starts]],
+                        "places": np.split(place, starts[1:]),
+                    })
 
     return docs.mapInPandas(index, "key long, doc long, places array<long>")
 

@@ -111,6 +111,13 @@ def test_words_close_together_are_a_proximity_match(spark):
     assert {r.doc_id: (r.n_hit, list(r.items), list(r.near_items)) for r in found} == {1: (0, [], ["1"]), 2: (0, [], ["1"]), 3: (0, [], [])}
 
 
+def test_texts_without_any_word_of_an_item_have_no_hits(spark):
+    docs = spark.createDataFrame([(i, "nothing of it " * 5) for i in range(3)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "quite another passage")], "item_id long, text string")
+    assert [(r.n_words, r.n_hit) for r in decontamination.contamination(docs, items).collect()] == [(15, 0)] * 3
+    assert decontamination.without_benchmarks(docs, items).count() == 3
+
+
 def test_an_item_as_long_as_a_book_is_found_in_bounded_memory(spark):
     pick = random.Random(3)
     book = [f"w{pick.randrange(60_000)}" for _ in range(50_000)]
