@@ -140,7 +140,12 @@ def _near(words: np.ndarray, item: np.ndarray, at: int, window: int, slack: int)
 def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, slack: int = SLACK) -> DataFrame:
     """Matches of ``items`` (item_id, text) in ``docs`` (doc, a 64-bit key of the text, and text), one
     row per document text that has any: doc, ``hits`` (places of the words inside exact phrases),
-    ``items`` (ids with exact phrases) and ``near_items`` (ids with proximity matches only)."""
+    ``items`` (ids with exact phrases) and ``near_items`` (ids with proximity matches only).
+
+    Items with equal texts are searched once; their ids are added to what was found."""
+    named = items.where("item_id is not null and text is not null").select(F.col("item_id").cast("string").alias("id"), text_key().cast("string").alias("item_id"), "text")
+    names = named.groupBy("item_id").agg(F.collect_set("id").alias("ids"))
+    items = named.select("item_id", "text").dropDuplicates(["item_id"])
     common = cell_counts(docs.select("text"), lambda texts: _cell(words_of(texts, NOT_IN_WORDS).hashes), 1 << _CELL_BITS)
     anchors = kept(item_anchors(items, common, window))
     lists = postings(docs, bit_map(anchors.select("key"))).join(
@@ -162,20 +167,22 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW, slack
             out = []
             for doc, text, tries in zip(batch["doc"], batch["text"], batch["tries"]):
                 words = words_of([text.encode("utf-8", "surrogatepass")], NOT_IN_WORDS).hashes
-                hits, exactly, near = [np.zeros(0, np.int64)], set(), set()
                 for one in tries:
-                    name, item = one["item_id"], np.frombuffer(one["item"], np.uint64)
+                    item = np.frombuffer(one["item"], np.uint64)
                     laid = [_exact(words, item, at, window) for at in one["exact"]]
                     if any(map(len, laid)):
-                        hits += laid
-                        exactly.add(name)
+                        out.append((doc, one["item_id"], np.unique(np.concatenate(laid))))
                     elif any(_near(words, item, at, window, slack) for at in one["near"]):
-                        near.add(name)
-                if exactly or near:
-                    out.append((doc, np.unique(np.concatenate(hits)), sorted(exactly), sorted(near)))
-            yield pd.DataFrame(out, columns=["doc", "hits", "items", "near_items"])
-
-    return texts.join(tried, "doc").mapInPandas(verify, "doc long, hits array<long>, items array<string>, near_items array<string>")
+                        out.append((doc, one["item_id"], None))
+            yield pd.DataFrame(out, columns=["doc", "item_id", "hits"])
+
+    matches = texts.join(tried, "doc").mapInPandas(verify, "doc long, item_id string, hits array<long>").join(names, "item_id")
+    every = lambda lists: F.array_sort(F.array_distinct(F.flatten(F.collect_list(lists))))
+    by_doc = matches.groupBy("doc").agg(
+        every(F.col("hits")).alias("hits"), every(F.when(F.col("hits").isNotNull(), F.col("ids"))).alias("items"),
+        every(F.when(F.col("hits").isNull(), F.col("ids"))).alias("near"),
+    )
+    return by_doc.select("doc", "hits", "items", F.array_except("near", "items").alias("near_items"))
 
 
 def _only(docs: DataFrame, keep: Callable[[np.ndarray], np.ndarray]) -> DataFrame:

@@ -111,6 +111,17 @@ def test_words_close_together_are_a_proximity_match(spark):
     assert {r.doc_id: (r.n_hit, list(r.items), list(r.near_items)) for r in found} == {1: (0, [], ["1"]), 2: (0, [], ["1"]), 3: (0, [], [])}
 
 
+def test_copies_of_an_item_are_searched_once(spark, monkeypatch):
+    passage = " ".join(f"w{i}" for i in range(15))
+    docs = spark.createDataFrame([(1, f"before {passage} after"), (2, "nothing of it")], "doc_id long, text string")
+    items = spark.createDataFrame([(i, passage) for i in range(40)] + [(0, "another text of the same id")], "item_id long, text string")
+    searched, anchors = [], decontamination.item_anchors
+    monkeypatch.setattr(decontamination, "item_anchors", lambda items, *other: searched.append(items.count()) or anchors(items, *other))
+    found = {r.doc_id: (r.n_hit, r["items"], r.near_items) for r in decontamination.contamination(docs, items).collect()}
+    assert found == {1: (15, sorted(map(str, range(40))), []), 2: (0, [], [])}
+    assert searched == [2]
+
+
 def test_texts_without_any_word_of_an_item_have_no_hits(spark):
     docs = spark.createDataFrame([(i, "nothing of it " * 5) for i in range(3)], "doc_id long, text string")
     items = spark.createDataFrame([(1, "quite another passage")], "item_id long, text string")
