@@ -61,6 +61,18 @@ def append_stream(rows: DataFrame, target_dir: str, checkpoint_dir: str) -> None
     writer.outputMode("append").trigger(availableNow=True).start().awaitTermination()
 
 
+def update_stream(aggregate: DataFrame, target_dir: str, checkpoint_dir: str) -> None:
+    """Append the groups that newly arrived files change to the Parquet folder ``target_dir``. A batch that failed is written
+    again, so readers must bear repeated rows."""
+    spark = aggregate.sparkSession
+    _state_on_disk(spark)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(target_dir)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
+    append = lambda batch, _batch_id: batch.write.mode("append").parquet(target_dir)
+    writer = aggregate.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(append)
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
 def ingest_events(
     spark: SparkSession, source_dir: str, target_dir: str, checkpoint_dir: str, files_per_batch: int | None = 1,
     max_batches: int | None = None,

@@ -1,6 +1,6 @@
 """Live views of what single sessions do: how far each got in the funnel, and which searches led to a purchase.
 
-Both streams append small facts to a folder (the file sink commits each batch once), and a view sums the facts up: the earliest
+Both streams append small facts to a folder, and a view sums the facts up: the earliest
 time of each step, the latest purchase. Minima and maxima don't change when a fact is repeated, so stops, restarts and
 repeated deliveries change nothing, and a stream can forget a session without losing what it found.
 
@@ -9,61 +9,36 @@ Rows up to 30 days older than the newest of their table count. Source and checkp
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoplens.functions.expressions import FUNNEL_STEPS, as_instant, as_wall_clock
 from shoplens.operators.commerce import credit_searches, ordered_progress
 from shoplens.schemas import EVENTS, SEARCHES
-from shoplens.streaming.clickstream import LATENESS, append_stream, read_stream
+from shoplens.streaming.clickstream import LATENESS, append_stream, read_stream, update_stream
 
 _STEP_TIMES = ", ".join(f"t_{s} timestamp" for s in FUNNEL_STEPS)
-_MICROS = ", ".join(f"t_{s} long" for s in FUNNEL_STEPS)
-# Stands for a step without any event; larger than every time.
-_NEVER = 2**63 - 1
-
 
-def _earliest_steps(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The session's earliest time of each step, whenever one of them falls.
 
-    Once the watermark has passed a session's newest event, all events still to come are later than those seen. They can
-    only add steps not seen so far, which needs no memory of the others, so the session is forgotten.
-    """
-    if state.hasTimedOut:
-        state.remove()
-        return
-    before = state.get if state.exists else (_NEVER,) * len(FUNNEL_STEPS) + (0,)
-    times, newest = list(before[:-1]), before[-1]
-    for batch in batches:
-        newest = max(newest, int(batch["at"].max()))
-        for step, at in batch.groupby("step")["at"].min().items():
-            times[step] = min(times[step], int(at))
-    state.update((*times, newest))
-    state.setTimeoutTimestamp(max(newest // 1000, state.getCurrentWatermarkMs()) + 1)
-    if times != list(before[:-1]):
-        yield pd.DataFrame([(*key, *times)], columns=["session_id", *[f"t_{s}" for s in FUNNEL_STEPS]])
+def earliest_steps_plan(events: DataFrame) -> DataFrame:
+    """Per session and day with funnel events: the earliest time of each step. Works on a streaming or a batch DataFrame."""
+    timed = (
+        events.where("session_id is not null and event_timestamp is not null")
+        .where(F.col("event_type").isin(list(FUNNEL_STEPS)))
+        .select("session_id", "event_type", as_instant("event_timestamp").alias("_t"))
+        .withWatermark("_t", LATENESS)
+    )
+    earliest = [F.min(F.when(F.col("event_type") == s, F.col("_t"))).alias(f"t_{s}") for s in FUNNEL_STEPS]
+    return timed.groupBy(F.window("_t", "1 day"), "session_id").agg(*earliest).drop("window")
 
 
 def follow_sessions(spark: SparkSession, events_dir: str, target_dir: str, checkpoint_dir: str, files_per_batch: int | None = 1) -> DataFrame:
-    """Process newly arrived events and return every session's progress so far (see :func:`session_progress`)."""
-    step = F.array_position(F.lit(list(FUNNEL_STEPS)), F.col("event_type")).cast("int") - 1
-    events = (
-        read_stream(spark, events_dir, EVENTS.schema, files_per_batch)
-        .where("session_id is not null and event_timestamp is not null")
-        .select("session_id", step.alias("step"), as_instant("event_timestamp").alias("_t"))
-        .where("step >= 0")
-        .withWatermark("_t", LATENESS)
-        .withColumn("at", F.unix_micros("_t"))
-    )
-    found = events.groupBy("session_id").applyInPandasWithState(
-        _earliest_steps, f"session_id string, {_MICROS}", f"{_MICROS}, newest long", "append", GroupStateTimeout.EventTimeTimeout
-    )
-    times = [F.when(F.col(f"t_{s}") < _NEVER, F.timestamp_micros(f"t_{s}")).alias(f"t_{s}") for s in FUNNEL_STEPS]
-    append_stream(found.select("session_id", *times), target_dir, checkpoint_dir)
+    """Process newly arrived events and return every session's progress so far (see :func:`session_progress`).
+
+    The stream writes a session's earliest times of a day whenever events of that day arrive. Once the watermark has passed
+    the day, no event of it can count any more, and its sessions are forgotten."""
+    events = read_stream(spark, events_dir, EVENTS.schema, files_per_batch)
+    update_stream(earliest_steps_plan(events), target_dir, checkpoint_dir)
     return session_progress(spark.read.schema(f"session_id string, {_STEP_TIMES}").parquet(target_dir))
 
 

@@ -13,7 +13,7 @@ from shoplens.schemas import EVENTS, SEARCHES
 from shoplens.sources.storage import Warehouse
 from shoplens.sources.tables import ShopTables
 from shoplens.streaming import clickstream
-from shoplens.streaming.sessions import follow_searches, follow_sessions
+from shoplens.streaming.sessions import earliest_steps_plan, follow_searches, follow_sessions, session_progress
 
 
 def test_a_failed_batch_leaves_the_last_result(spark, data_root, tmp_path):
@@ -68,6 +68,14 @@ def test_sessions_followed_over_a_stop_equal_all_events_at_once(spark, data_root
     assert run() == run() == _funnels(events.collect())
 
 
+def test_sessions_are_followed_without_python_code_for_each(spark, data_root):
+    events = ShopTables(spark, str(data_root / "sf0.001")).events
+    steps = earliest_steps_plan(events)
+    plan = steps._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Python" not in plan and "Pandas" not in plan
+    assert {r.session_id: tuple(r)[1:] for r in session_progress(steps).collect()} == _funnels(events.collect())
+
+
 def test_a_forgotten_session_goes_on_where_it_was(spark, tmp_path):
     # Made-up events: the session rests for months, so its state is dropped in between.
     source, day = tmp_path / "events", dt.datetime(2024, 1, 1)
