@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import FUNNEL_STEPS
+from shoplens.llm.tables import kept
 from shoplens.operators.commerce import ordered_progress, step_times
 from shoplens.operators.joins import lookup_join
 from shoplens.operators.products import distinct_events
@@ -235,7 +236,8 @@ def purchase_propensity(sessions: DataFrame, events: DataFrame, customers: DataF
     """Probability that a session ends in a purchase, from a logistic regression trained on
     four fifths of the sessions.  Returns ``session_id, purchase_probability, purchased,
     held_out``."""
-    feats = session_features(sessions, events, customers).withColumn("held_out", _holdout("session_id"))
+    # Stored, because fitting reads the features several times.
+    feats = kept(session_features(sessions, events, customers).withColumn("held_out", _holdout("session_id")))
     cats = ["segment", "device", "traffic_source"]
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in cats]
     ohe = OneHotEncoder(inputCols=[f"{c}_idx" for c in cats], outputCols=[f"{c}_vec" for c in cats], handleInvalid="keep")

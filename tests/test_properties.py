@@ -122,6 +122,11 @@ def test_segment_classifier_beats_majority_on_held_out(spark, data_root):
     assert accuracy > majority + 0.05
 
 
+def test_purchase_propensity_computes_its_features_once(spark, data_root):
+    scores = jobs.purchase_propensity(spark, str(data_root / "sf0.001"))
+    assert "Exchange" not in scores._jdf.queryExecution().executedPlan().toString()
+
+
 def test_purchase_propensity_ranks_buyers_first_on_held_out(spark, data_root):
     held = jobs.purchase_propensity(spark, str(data_root / "sf0.01")).where("held_out").toPandas()
     pos = held[held.purchased].purchase_probability.to_numpy()
