@@ -19,13 +19,23 @@ PRODUCT_EVENT_TYPES = ("product_view", "add_to_cart", "purchase")
 SEARCH_COLORS = ("preto", "branco", "azul", "vermelho", "verde", "bege", "marrom", "rosa")
 
 
+#: Events that a single task compares to find repeated deliveries.
+EVENTS_PER_TASK = 250_000
+
+
 def distinct_events(events: DataFrame, types: tuple[str, ...] | None = None, columns: list[str] | None = None) -> DataFrame:
-    """Events of the given exact types, one row per event id (deliveries of an id are copies)."""
+    """Events of the given exact types, one row per event id (deliveries of an id are copies).
+
+    Large tables are dealt by event id to as many tasks as their rows need, so the memory of a task doesn't
+    grow with the table."""
     e = events
     if types:
         e = e.where(F.col("event_type").isin(list(types)))
     if columns:
         e = e.select("event_id", *[c for c in columns if c != "event_id"])
+    tasks = -(-events.count() // EVENTS_PER_TASK)
+    if tasks > 1:
+        e = e.repartition(tasks, "event_id")
     return e.dropDuplicates(["event_id"])
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from conftest import duck
 from shoplens import jobs
-from shoplens.operators import ranking
+from shoplens.operators import products, ranking
 from shoplens.operators.models import fit_step_model
 
 
@@ -222,3 +222,12 @@ def test_co_views_are_the_same_when_sessions_are_split(spark, data_root, chunk):
     got = sorted(tuple(r) for r in product_co_views(ShopTables(spark, str(folder)).events, chunk=chunk).collect())
     want = sorted(tuple(r) for r in duck(folder).execute(PRODUCT_CO_VIEWS_SQL).fetchall())
     assert got == want
+
+
+def test_repeated_deliveries_are_found_in_tasks_of_bounded_size(spark, monkeypatch):
+    """However well the rows compress, and so however few bytes they have."""
+    monkeypatch.setattr(products, "EVENTS_PER_TASK", 100)
+    events = spark.range(2000).select((F.col("id") % 1000).cast("string").alias("event_id"), F.lit("page_view").alias("event_type"))
+    tasks = products.distinct_events(events).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(t["count"] for t in tasks) == 1000
+    assert len(tasks) == 20 and max(t["count"] for t in tasks) <= 100
