@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shoplens.llm import (
     bpe, chat, decontamination, filter_audit, jaccard, ngram_model, packing, phrases, quality, suffixes, toxicity, warc, wrappers,
 )
+from shoplens.llm.tables import kept
 from shoplens.sources.storage import shared_work_dir
 
 
@@ -92,7 +93,8 @@ def chat_texts(messages: DataFrame) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of each document under the byte-level tokenizer that TOKENIZER_DIR holds, and the text they give back."""
-    ids = _read(spark, folder, "documents").select("doc_id", bpe.encoded(F.col("text")).alias("ids"))
+    # Stored in between, so that no task keeps an encoder and a decoder in memory at once.
+    ids = kept(_read(spark, folder, "documents").select("doc_id", bpe.encoded(F.col("text")).alias("ids")))
     return ids.select(
         "doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(bpe.decoded(F.col("ids")).cast("binary"), 256).alias("decoded_sha256"),

@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shoplens.llm import bpe, filter_audit, phrases
+from shoplens.llm import bpe, filter_audit, phrases, queries
 
 ODD_TEXTS = [
     None, "", " ", "\n\n  \n", "<|endoftext|>", "a<|endoftext|><|endoftext|> b", "it's WE'RE  don't\tI'll", "x" * 5000, "ab" * 900 + " ab",
@@ -43,6 +43,12 @@ def test_token_ids_equal_the_library_and_decode_to_the_text(stored):
         assert row.back == (row.text or "") == library.decode(wanted, skip_special_tokens=False)
 
 
+def test_texts_are_encoded_before_any_is_decoded(spark, data_root):
+    found = queries.token_round_trip(spark, str(data_root / "sf0.001"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1  # so a task has one Python process, not one for each direction
+
+
 def test_long_words_and_pieces_of_long_texts_merge_alike(monkeypatch):
     coder = bpe.tokenizer(bpe._path(None))
     pick = random.Random(1)
