@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.operators.joins import lookup_join
+from shoplens.operators.joins import ROWS_PER_TASK, lookup_join
 from shoplens.operators.products import distinct_events, product_co_views
 from shoplens.operators.ranking import dense_keys, top_k_per_group
 
@@ -66,6 +66,8 @@ def recommendations(events: DataFrame, products: DataFrame, as_of: dt.datetime,
 
     rows = near.select("customer_id", "product_id", "score").unionByName(popular.select("customer_id", "product_id", "score"))
     rows = rows.unionByName(bought.select("customer_id", "product_id", F.lit(None).cast("double").alias("score")))
+    # All of a customer's rows meet once, in as many tasks as the longest possible lists need.
+    rows = rows.repartition(-(-events.count() * (RELATED + 1) // ROWS_PER_TASK) or 1, "customer_id")
     open_ = rows.groupBy("customer_id", "product_id").agg(F.sum("score").alias("score"), F.max(F.col("score").isNull()).alias("bought")).where("not bought")
     best = top_k_per_group(open_.drop("bought"), ["customer_id"], [F.desc("score"), F.asc("product_id")], k)
     return best.select("customer_id", F.col("rank").cast("int"), "product_id", "score")

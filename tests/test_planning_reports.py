@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import duck
 from shoplens import jobs
-from shoplens.operators import attribution, catalogue_search
+from shoplens.operators import attribution, catalogue_search, recommendations
 from shoplens.sources.tables import ShopTables
 
 
@@ -102,3 +102,14 @@ def test_recommendations_meet_later_events_more_often_than_random_products(spark
                 miss *= max(0, len(open_) - hits - i) / (len(open_) - i)
             met, chance = met + bool(ids & later[customer]), chance + 1 - miss
     assert set(lists) <= customers and met > chance
+
+
+def test_recommendations_are_ranked_in_as_many_tasks_as_the_events_need(spark, data_root, monkeypatch):
+    folder = str(data_root / "sf0.001")
+    few = jobs.product_recommendations(spark, folder)
+    monkeypatch.setattr(recommendations, "ROWS_PER_TASK", 2000)
+    many = jobs.product_recommendations(spark, folder)
+    tasks = lambda df: df.select(F.spark_partition_id()).distinct().count()
+    assert tasks(few) == 1 and tasks(many) > 8
+    key = lambda r: (r.customer_id, r.rank, r.product_id, round(r.score, 9))
+    assert sorted(map(key, few.collect())) == sorted(map(key, many.collect()))
