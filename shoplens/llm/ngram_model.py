@@ -52,7 +52,7 @@ def tokens_of(row) -> Tokens:
         words = words_of(texts)
         ends = words.first + words.count
         word.append(np.insert(words.hashes, ends, END) | _WORD)
-        text.append(np.insert(words.text, ends, np.arange(len(texts))) + first)
+        text.append((np.insert(words.text, ends, np.arange(len(texts))) + first).astype(np.int32))
     word, text = np.concatenate(word), np.concatenate(text)
     first = np.diff(text, prepend=-1) != 0
     before = np.where(first, END | _WORD, np.roll(word, 1))
@@ -62,10 +62,13 @@ def tokens_of(row) -> Tokens:
 
 def _names(found: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Sorted distinct names, their counts in learning texts, and the place of each token's word and pair."""
-    names, at = np.unique(np.concatenate([found.pair, found.word]), return_inverse=True)
     learn = found.learn[found.text]
-    counts = np.bincount(at, weights=np.concatenate([learn, learn]), minlength=len(names)).astype(np.int64)
-    return names, counts, at[len(found.pair) :], at[: len(found.pair)]
+    pairs, pair = np.unique(found.pair, return_inverse=True)
+    pair_counts, pair = np.bincount(pair[learn], minlength=len(pairs)), pair.astype(np.int32)
+    words, word = np.unique(found.word, return_inverse=True)
+    counts = np.concatenate([pair_counts, np.bincount(word[learn], minlength=len(words))])
+    # Names of words are larger than those of pairs, so they follow them.
+    return np.concatenate([pairs, words]), counts, (word + len(pairs)).astype(np.int32), pair
 
 
 @dataclass
@@ -114,10 +117,11 @@ def learn_mixture(held_out: pd.DataFrame, uniform: float, rounds: int = 60) -> n
 
 def interpolated(counts: Counts, tokens: int, uniform: float, mixture: np.ndarray) -> np.ndarray:
     """Probability of each token after the word before it; over all words and the unknown one, they sum to 1."""
-    weights = mixture[word_class(counts.before)]
-    return (
-        weights[:, 0] * counts.pair / np.maximum(1, counts.before) + weights[:, 1] * counts.word / max(1, tokens) + weights[:, 2] * uniform
-    )
+    kind = word_class(counts.before)
+    p = mixture[kind, 0] * counts.pair / np.maximum(1, counts.before)
+    p += mixture[kind, 1] * counts.word / max(1, tokens)
+    p += mixture[kind, 2] * uniform
+    return p
 
 
 def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
@@ -154,8 +158,12 @@ def text_scores(docs: DataFrame, learn: Column) -> DataFrame:
                 fine = lambda p: np.where(p > 0, np.round(np.log2(np.maximum(p, 1e-30)) * STEPS), 1).astype(np.int64)
                 pair = fine((counts.pair[own] - 1) / np.maximum(1, counts.before[own] - 1))
                 word = fine((counts.word[own] - 1) / max(1, tokens - 1))
-                cells, n = np.unique(np.column_stack([word_class(counts.before[own] - 1), pair, word]), axis=0, return_counts=True)
-                yield pd.DataFrame({"kind": cells[:, 0], "pair": cells[:, 1], "word": cells[:, 2], "n": n})
+                # The three numbers of a cell as one; estimates have exponents from -100 * STEPS to 1.
+                span = 100 * STEPS + 2
+                cells, n = np.unique((word_class(counts.before[own] - 1) * span + pair + span - 2) * span + word + span - 2, return_counts=True)
+                yield pd.DataFrame({
+                    "kind": cells // span**2, "pair": cells // span % span - span + 2, "word": cells % span - span + 2, "n": n,
+                })
 
     table = blocks.join(counted, "block").mapInPandas(held_out, "kind long, pair long, word long, n long").groupBy(
         "kind", "pair", "word"

@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,7 +98,8 @@ def _sum_up(group: pd.DataFrame) -> pd.DataFrame:
     out = group[["block", "part"]].copy()
     leads = np.zeros(len(at), bool)
     leads[first] = True
-    out["totals"] = [planes(total[at[end - len(k) : end]]) for k, end in zip(keys, ends)]
+    # Most counts are small. Compressed, the answers to many blocks fit into the memory of one task.
+    out["totals"] = [zstandard.compress(planes(total[at[end - len(k) : end]]), 1) for k, end in zip(keys, ends)]
     out["firsts"] = [np.packbits(leads[end - len(k) : end]).tobytes() for k, end in zip(keys, ends)]
     out["distinct"], out["occurrences"] = 0, 0
     out.iloc[0, -2:] = [int((total > 0).sum()), int(total.sum())]
@@ -121,7 +123,7 @@ def joined(answers: list | None) -> tuple[np.ndarray, np.ndarray]:
     """A block's counts, aligned with the sorted keys it asked for, and which of them it is the first to ask for."""
     counts, firsts = [np.zeros(0, np.int64)], [np.zeros(0, bool)]
     for one in answers if answers is not None else ():
-        counts.append(from_planes(one["totals"], np.int64))
+        counts.append(from_planes(zstandard.decompress(one["totals"]), np.int64))
         firsts.append(np.unpackbits(np.frombuffer(one["firsts"], np.uint8), count=len(counts[-1])).astype(bool))
     return np.concatenate(counts), np.concatenate(firsts)
 

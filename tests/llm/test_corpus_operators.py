@@ -10,13 +10,14 @@ import itertools
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.llm import chat, decontamination, jaccard, ngram_model, packing, quality, suffixes, toxicity, warc, wrappers
+from shoplens.llm import chat, decontamination, jaccard, ngram_model, packing, quality, suffixes, tables, toxicity, warc, wrappers
 
 BLANK = "[^\x20\x09-\x0d]+"
 
@@ -178,6 +179,29 @@ def test_mixture_is_learnt_on_all_blocks(docs, monkeypatch):
     assert score() == pytest.approx(whole, rel=1e-9)
 
 
+def test_names_of_a_block_take_bounded_memory():
+    n = 200_000
+    rng = np.random.default_rng(1)
+    word, pair = rng.integers(0, 1 << 62, (2, n)).astype(np.uint64)
+    found = ngram_model.Tokens(word | np.uint64(1 << 63), pair, np.zeros(n, np.int32), np.arange(n) == 0, np.array([True]))
+    tracemalloc.start()
+    names, counts, at_word, at_pair = ngram_model._names(found)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (names[at_word] == found.word).all() and (names[at_pair] == found.pair).all() and (np.diff(names) > 0).all() and counts.sum() == 2 * n
+    assert peak < 100 * n, peak / n
+
+
+def test_answers_to_blocks_take_few_bytes(spark):
+    keys = np.arange(1, 20_001, dtype=np.uint64) << np.uint64(40)
+    asked = [row for block in range(3) for row in tables.requests(block, keys, np.arange(20_000) % 3, tables.even_splitters(2))]
+    answers = tables.by_block(tables.totals(spark.createDataFrame(asked, tables.REQUEST)), "counts").collect()
+    for row in answers:
+        assert (tables.joined(row.counts)[0] == np.arange(20_000) % 3 * 3).all()
+        assert sum(len(one.totals) for one in row.counts) < 20_000
+    assert len(answers) == 3
+
+
 def test_quality_measures_equal_brute_force(docs, rows):
     def measure(text):
         text = text or ""
