@@ -2,10 +2,10 @@
 
 Every row is judged by four rules: its first column is NULL, its first-column value occurs on
 more than one row, a text value exceeds its declared length (or a value does not parse), or a
-non-NULL reference is absent from the parent table's first column.  The judged tables are
-staged once in the warehouse, so the report and the published tables come from one
-materialisation and the reference joins are not recomputed.  All raw tables change together: a
-write that fails leaves every earlier table as it was.
+non-NULL reference is absent from the parent table's first column.  The typed tables are staged
+once in the warehouse, so landing files are parsed once, and so are the values that break a key
+rule, which all tables are then checked against.  All raw tables change together: a write that
+fails leaves every earlier table as it was.
 
 * :func:`load_raw_all_or_nothing` publishes the seven raw tables only when no row is rejected;
   otherwise the previous tables stay untouched and readable.
@@ -15,6 +15,8 @@ write that fails leaves every earlier table as it was.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.operators.joins import lookup_join
+from shoplens.operators.quality import missing_references, value_counts
 from shoplens.schemas import RAW_TABLES, TableSpec
 from shoplens.sources.conform import typed_value
 from shoplens.sources.csv import read_csv_text
@@ -61,43 +64,48 @@ def _append(reasons: F.Column, flag: F.Column, reason: str) -> F.Column:
     return F.when(flag, F.concat(reasons, F.array(F.lit(reason)))).otherwise(reasons)
 
 
-def with_key_reasons(tables: dict[str, DataFrame], specs: dict[str, TableSpec] = RAW_TABLES) -> dict[str, DataFrame]:
-    """Add primary-key and reference reasons to each table's ``_reasons``.
+def key_problems(tables: dict[str, DataFrame], specs: dict[str, TableSpec] = RAW_TABLES) -> DataFrame:
+    """``table_name, reason, value`` of each key value on several rows and each reference without a parent row.
 
-    Parent keys are taken from all parent rows, rejected or not.  Duplicate keys and unknown
-    references are first reduced to their (usually few) distinct values, then looked up.
-    """
-    out = {}
+    Parent keys are taken from all parent rows, rejected or not."""
+    parts = []
     for name, df in tables.items():
         spec = specs[name]
-        key = spec.key
-        reasons = F.col(REASONS)
-        dups = (
-            df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") > 1).select(key, F.lit(True).alias("_dup"))
-        )
-        judged = lookup_join(df, dups, key)
-        reasons = _append(reasons, F.col(key).isNull(), _reason("null_key", key))
-        reasons = _append(reasons, F.coalesce(F.col("_dup"), F.lit(False)), _reason("duplicate_key", key))
-        judged = judged.withColumn(REASONS, reasons).drop("_dup")
+        repeated = value_counts(df.where(F.col(spec.key).isNotNull()), spec.key).where(F.col("rows") > 1)
+        found = {_reason("duplicate_key", spec.key): repeated.withColumnRenamed(spec.key, "value")}
         for col, parent in spec.references:
-            if parent not in tables:
-                continue
-            pkey = specs[parent].key
-            parent_keys = tables[parent].where(F.col(pkey).isNotNull()).select(F.col(pkey).alias("_pk")).distinct()
-            orphans = (
-                df.where(F.col(col).isNotNull()).select(col).distinct()
-                .join(parent_keys, F.col(col) == F.col("_pk"), "left_anti")
-                .select(col, F.lit(True).alias("_orphan"))
-            )
-            judged = lookup_join(judged, orphans, col)
-            judged = judged.withColumn(
-                REASONS, _append(F.col(REASONS), F.coalesce(F.col("_orphan"), F.lit(False)), _reason("unknown_reference", col))
-            ).drop("_orphan")
+            if parent in tables:
+                found[_reason("unknown_reference", col)] = missing_references(df, col, tables[parent], specs[parent].key, False)
+        parts += [values.select(F.lit(name).alias("table_name"), F.lit(reason).alias("reason"), F.col("value").cast("string")) for reason, values in found.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def with_key_reasons(tables: dict[str, DataFrame], problems: DataFrame, specs: dict[str, TableSpec] = RAW_TABLES) -> dict[str, DataFrame]:
+    """Add the primary-key and reference reasons of :func:`key_problems` to each table's ``_reasons``.
+
+    Only rules that some value breaks are looked up."""
+    broken = {(r["table_name"], r["reason"]) for r in problems.select("table_name", "reason").distinct().collect()}
+    out = {}
+    for name, df in tables.items():
+        spec = specs[name]
+        judged = df.withColumn(REASONS, _append(F.col(REASONS), F.col(spec.key).isNull(), _reason("null_key", spec.key)))
+        for rule, col in [("duplicate_key", spec.key), *(("unknown_reference", col) for col, _ in spec.references)]:
+            reason = _reason(rule, col)
+            if (name, reason) in broken:
+                values = problems.where((F.col("table_name") == name) & (F.col("reason") == reason))
+                judged = lookup_join(judged, values.select(F.col("value").alias(col), F.lit(True).alias("_broken")), col)
+                judged = judged.withColumn(REASONS, _append(F.col(REASONS), F.col("_broken").isNotNull(), reason)).drop("_broken")
         out[name] = judged.select(*spec.column_names, REASONS)
     return out
 
 
+@contextmanager
+def _judged(typed: dict[str, DataFrame], warehouse: Warehouse, specs: dict[str, TableSpec]) -> Iterator[tuple[dict[str, DataFrame], dict[str, DataFrame]]]:
+    """The tables as staged, and with the reasons of all rules."""
+    with warehouse.staged(typed) as staged, warehouse.staged({"problems": key_problems(staged, specs)}) as found:
+        yield staged, with_key_reasons(staged, found["problems"], specs)
+
+
 def _report(staged: dict[str, DataFrame]) -> list[Row]:
     """Rows and rejected rows of each table."""
     parts = [
@@ -127,9 +135,8 @@ def load_raw_all_or_nothing(
     table has a rejected row, and only then are the raw tables replaced.
     """
     texts = read_landing_tables(spark, landing_dir, specs)
-    judged = with_key_reasons({n: with_value_reasons(t, specs[n]) for n, t in texts.items()}, specs)
-    with warehouse.staged(judged) as staged:
-        report = _report(staged)
+    with _judged({n: with_value_reasons(t, specs[n]) for n, t in texts.items()}, warehouse, specs) as (staged, judged):
+        report = _report(judged)
         ok = all(r["rejected"] == 0 for r in report)
         if ok:
             with warehouse.replacing("raw") as put:
@@ -147,8 +154,7 @@ def load_raw_with_quarantine(
     Returns ``table_name, rows, loaded, quarantined``.  The quarantine table holds
     ``table_name, key_value, reason`` once per rejected row and reason.
     """
-    judged = with_key_reasons({n: with_length_reasons(df, specs[n]) for n, df in tables.items()}, specs)
-    return _publish_with_quarantine(judged, warehouse, specs)
+    return _publish_with_quarantine({n: with_length_reasons(df, specs[n]) for n, df in tables.items()}, warehouse, specs)
 
 
 def load_landing_with_quarantine(
@@ -157,21 +163,21 @@ def load_landing_with_quarantine(
     """Like :func:`load_raw_with_quarantine`, reading the landing CSV files; values that do not
     parse are rejected too."""
     texts = read_landing_tables(spark, landing_dir, specs)
-    judged = with_key_reasons({n: with_value_reasons(t, specs[n]) for n, t in texts.items()}, specs)
-    return _publish_with_quarantine(judged, warehouse, specs)
+    return _publish_with_quarantine({n: with_value_reasons(t, specs[n]) for n, t in texts.items()}, warehouse, specs)
 
 
-def _publish_with_quarantine(judged: dict[str, DataFrame], warehouse: Warehouse, specs: dict[str, TableSpec]) -> DataFrame:
+def _publish_with_quarantine(typed: dict[str, DataFrame], warehouse: Warehouse, specs: dict[str, TableSpec]) -> DataFrame:
     spark = warehouse.spark
-    with warehouse.staged(judged) as staged, warehouse.replacing("raw") as put:
-        rejects = []
-        for name, df in staged.items():
-            put(df.where(F.size(REASONS) == 0).drop(REASONS), name, specs[name])
+    with _judged(typed, warehouse, specs) as (staged, judged), warehouse.replacing("raw") as put:
+        rejects, rows = [], []
+        for name, df in judged.items():
+            valid = put(df.where(F.size(REASONS) == 0).drop(REASONS), name, specs[name])
+            total, loaded = staged[name].count(), valid.count()
+            rows.append((name, total, loaded, total - loaded))
             rejects.append(df.where(F.size(REASONS) > 0).select(
                 F.lit(name).alias("table_name"),
                 F.col(specs[name].key).cast("string").alias("key_value"),
                 F.explode(REASONS).alias("reason"),
             ))
         put(reduce(DataFrame.unionByName, rejects), "quarantine")
-        rows = [(r["table_name"], r["rows"], r["rows"] - r["rejected"], r["rejected"]) for r in _report(staged)]
     return spark.createDataFrame(rows, "table_name string, rows bigint, loaded bigint, quarantined bigint")

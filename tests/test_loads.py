@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from fixture_tables import TEXT
 from shoplens import jobs
-from shoplens.plans.raw_load import load_raw_all_or_nothing, load_raw_with_quarantine
+from shoplens.plans import raw_load
+from shoplens.plans.raw_load import load_landing_with_quarantine, load_raw_all_or_nothing, load_raw_with_quarantine
 from shoplens.schemas import ORDERS, RAW_TABLES
 from shoplens.sources.csv import BOM, read_csv, write_csv
 from shoplens.sources.storage import Warehouse
@@ -165,6 +166,25 @@ def test_strict_load_replaces_all_tables_or_none(spark, tmp_path, monkeypatch):
     assert left == {*RAW_TABLES, "_lists"} and len(list((tmp_path / "wh" / "raw").iterdir())) == 8
 
 
+def test_key_rules_read_the_staged_tables_and_not_the_landing_files(spark, tmp_path, monkeypatch):
+    read, judge = [], raw_load.with_key_reasons
+
+    def recording(tables, *rest):
+        judged = judge(tables, *rest)
+        read.extend(file for df in judged.values() for file in df.inputFiles())
+        return judged
+
+    monkeypatch.setattr(raw_load, "with_key_reasons", recording)
+    # Made up: an order line that comes twice, and one of an order that is not there.
+    first = TEXT["order_items"].strip().split("\n")[1]
+    lines = TEXT["order_items"].strip() + f"\n{first}\n" + ",".join(["OI99", "O404", *first.split(",")[2:]]) + "\n"
+    wh = Warehouse(spark, root=str(tmp_path / "wh"), prefix="t_parsed_once")
+    load_landing_with_quarantine(spark, _write_landing(tmp_path / "landing", order_items=lines), wh)
+    assert read and not [file for file in read if file.endswith(".csv")]
+    found = wh.read("raw", "quarantine").groupBy("table_name", "reason").count().collect()
+    assert sorted(map(tuple, found)) == [("order_items", "duplicate_key:order_item_id", 2), ("order_items", "unknown_reference:order_id", 1)]
+
+
 def test_layer_starts_with_empty_tables_and_keeps_filled_ones(spark, tmp_path):
     wh = Warehouse(spark, root=str(tmp_path / "wh"), prefix="t_layer")
     wh.replace(spark.createDataFrame([("O1",)], "order_id string"), "raw", "orders")
