@@ -22,11 +22,11 @@ def has_at_most(df: DataFrame, rows: int) -> bool:
     return df.limit(rows + 1).count() <= rows
 
 
-def _dealt_join(big: DataFrame, small: DataFrame, key: str, how: str, rows_per_task: int) -> DataFrame:
+def _dealt_join(big: DataFrame, small: DataFrame, key: str, how: str, rows_per_task: int, source: DataFrame) -> DataFrame:
     """Shuffle join that deals each key's rows to as many tasks as they need. Keys with more rows than
     ``rows_per_task`` are at most ``rows / rows_per_task`` many, so they are broadcast with their shares."""
     known = big.where(F.col(key).isNotNull())
-    counts = known.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_task)
+    counts = source.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_task)
     shares = F.broadcast(counts.select(key, F.ceil(F.col("_n") / rows_per_task).cast("int").alias("_shares")))
     of = F.coalesce("_shares", F.lit(1))
     # A hash of the whole row, so a recomputed task deals its rows as before.
@@ -46,16 +46,18 @@ def lookup_join(
     how: str = "left",
     broadcast_limit: int = BROADCAST_ROW_LIMIT,
     rows_per_task: int = ROWS_PER_TASK,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Join (``left`` or ``inner``) a probe table to a lookup table on ``key`` without a straggler task.
 
     ``small`` is broadcast when it is proven to hold at most ``broadcast_limit`` rows. Otherwise rows are
     shuffled by key, and a key's rows are spread so that no task gets more than about ``rows_per_task`` of
-    them. Rows with a NULL key match nothing and are not shuffled.
+    them. Rows with a NULL key match nothing and are not shuffled. Frequent keys are counted in ``source``, by
+    default ``big``: a stored table with at least as many rows of each key spares computing ``big`` twice.
     """
     if has_at_most(small, broadcast_limit):
         return big.join(F.broadcast(small), key, how)
-    return _dealt_join(big, small, key, how, rows_per_task)
+    return _dealt_join(big, small, key, how, rows_per_task, big if source is None else source)
 
 
 def one_row(*parts: DataFrame) -> DataFrame:

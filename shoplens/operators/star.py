@@ -96,14 +96,14 @@ def _key_map(dim: DataFrame, natural: str, surrogate: str) -> DataFrame:
 
 def fact_sessions(sessions: DataFrame, dim_cust: DataFrame) -> DataFrame:
     distinct = sessions.dropDuplicates(["session_id"])
-    looked = lookup_join(distinct, _key_map(dim_cust, "customer_id", "customer_key"), "customer_id")
+    looked = lookup_join(distinct, _key_map(dim_cust, "customer_id", "customer_key"), "customer_id", source=sessions)
     return looked.withColumn("date_key", date_key("session_start")).select(*FACT_SESSIONS.column_names)
 
 
 def fact_events(events: DataFrame, dim_cust: DataFrame, dim_prod: DataFrame) -> DataFrame:
     distinct = events.dropDuplicates(["event_id"])
-    looked = lookup_join(distinct, _key_map(dim_cust, "customer_id", "customer_key"), "customer_id")
-    looked = lookup_join(looked, _key_map(dim_prod, "product_id", "product_key"), "product_id")
+    looked = lookup_join(distinct, _key_map(dim_cust, "customer_id", "customer_key"), "customer_id", source=events)
+    looked = lookup_join(looked, _key_map(dim_prod, "product_id", "product_key"), "product_id", source=events)
     return looked.withColumn("date_key", date_key("event_timestamp")).select(*FACT_EVENTS.column_names)
 
 
@@ -112,7 +112,7 @@ def fact_searches(searches: DataFrame, dim_cust: DataFrame, dim_prod: DataFrame)
     clicked = dim_prod.select(
         F.col("product_id").alias("clicked_product_id"), F.col("product_key").alias("clicked_product_key")
     )
-    looked = lookup_join(looked, clicked, "clicked_product_id")
+    looked = lookup_join(looked, clicked, "clicked_product_id", source=searches)
     return looked.withColumn("date_key", date_key("search_timestamp")).select(*FACT_SEARCHES.column_names)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators import star
 from shoplens.operators.joins import lookup_join
+from shoplens.operators.quality import missing_references
 from shoplens.schemas import STAR_TABLES
 from shoplens.sources.storage import Warehouse
 
@@ -59,8 +60,9 @@ def open_customers(raw: dict[str, DataFrame], dim_customer: DataFrame) -> DataFr
         raw[entity].where("customer_id is not null").select(F.lit(fact).alias("fact"), F.col(key).alias("id"), "customer_id")
         for fact, (entity, key) in CUSTOMER_FACTS.items()
     ]
-    looked = lookup_join(reduce(DataFrame.unionByName, rows), dim_customer.select("customer_id", "customer_key"), "customer_id")
-    return looked.where("customer_key is null").dropDuplicates(["fact", "id"]).select("fact", "id", "customer_id")
+    named = reduce(DataFrame.unionByName, rows)
+    unknown = missing_references(named, "customer_id", dim_customer, "customer_id", False).select(F.col("value").alias("customer_id"))
+    return lookup_join(named, unknown, "customer_id", "inner").dropDuplicates(["fact", "id"]).select("fact", "id", "customer_id")
 
 
 def star_row_counts(spark, warehouse: Warehouse) -> DataFrame:

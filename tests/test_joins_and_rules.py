@@ -39,6 +39,17 @@ def test_shuffled_lookup_equals_broadcast_lookup_and_spreads_rows(spark, plain_s
     assert most["hot"] < 900 and most.get(None, 0) < 900
 
 
+def test_frequent_keys_are_counted_without_computing_the_big_side_again(spark, plain_shuffles):
+    stored = spark.range(0, 2000, 1, 4).select((F.col("id") % 1000).alias("id"), F.when(F.col("id") % 2 == 0, "hot").otherwise("k1").alias("key"))
+    small = spark.createDataFrame([("hot", 1)], "key string, value int")
+    distinct = stored.dropDuplicates(["id"])
+    plain = lookup_join(distinct, small, "key", broadcast_limit=0, rows_per_task=100)
+    spared = lookup_join(distinct, small, "key", broadcast_limit=0, rows_per_task=100, source=stored)
+    assert sorted(map(tuple, spared.collect())) == sorted(map(tuple, plain.collect()))
+    shuffles = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(id")
+    assert shuffles(spared) < shuffles(plain)
+
+
 def test_line_sums_are_checked_only_where_every_line_has_a_total(spark):
     cents = lambda x: None if x is None else Decimal(x)
     orders = [(o, cents("10.00"), cents("0"), cents("0"), cents("0"), cents("10.00")) for o in ("a", "b")]
