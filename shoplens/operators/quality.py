@@ -14,8 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import round_cents, seconds_between
+from shoplens.operators.joins import has_at_most
 from shoplens.schemas import RAW_TABLES, ALL_INPUT_TABLES, TableSpec
 
+#: Rows of the largest parent table whose keys Spark may merge into few tasks.
+MERGED_PARENT_ROWS = 1_000_000
+
 # ---------------------------------------------------------------- check primitives
 
 
@@ -46,9 +50,15 @@ def missing_references(child: DataFrame, col: str, parent: DataFrame, key: str,
 
     With ``null_matches_null`` a NULL child value is missing unless the parent holds a NULL key
     (the membership rule of a data frame library); otherwise NULL is never reported.
+
+    Ids compress so well that Spark would merge shuffle partitions of many millions of them into one task.
+    It keeps partitions apart whose number is given, here for both sides of the join with a large parent.
     """
     counts = value_counts(child, col).withColumnRenamed(col, "value")
-    keys = parent.select(F.col(key).alias("_k")).distinct()
+    keys = parent.select(F.col(key).alias("_k"))
+    if not has_at_most(keys, MERGED_PARENT_ROWS):
+        keys = keys.repartition(int(parent.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_k")
+    keys = keys.distinct()
     if null_matches_null:
         return counts.join(keys, counts["value"].eqNullSafe(keys["_k"]), "left_anti")
     return counts.where(F.col("value").isNotNull()).join(keys, counts["value"] == keys["_k"], "left_anti")

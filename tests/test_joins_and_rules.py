@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplens import jobs
 from shoplens.functions.expressions import normalize_term
+from shoplens.operators import quality
 from shoplens.operators.joins import lookup_join
 from shoplens.operators.quality import order_amount_checks
 from shoplens.operators.ranking import dense_keys
@@ -50,6 +51,20 @@ def test_frequent_keys_are_counted_without_computing_the_big_side_again(spark, p
     assert shuffles(spared) < shuffles(plain)
 
 
+def test_references_to_a_large_parent_are_not_merged_into_one_task(spark, monkeypatch):
+    monkeypatch.setattr(quality, "MERGED_PARENT_ROWS", 100, raising=False)
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        child, parent = (spark.range(n).select(F.col("id").cast("string")) for n in (2000, 1000))
+        missing = quality.missing_references(child, "id", parent, "id", False)
+        tasks = missing.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert sum(t["count"] for t in tasks) == 1000
+    assert len(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_line_sums_are_checked_only_where_every_line_has_a_total(spark):
     cents = lambda x: None if x is None else Decimal(x)
     orders = [(o, cents("10.00"), cents("0"), cents("0"), cents("0"), cents("10.00")) for o in ("a", "b")]
