@@ -31,9 +31,11 @@ def _dealt_join(big: DataFrame, small: DataFrame, key: str, how: str, rows_per_t
     of = F.coalesce("_shares", F.lit(1))
     # A hash of the whole row, so a recomputed task deals its rows as before.
     row = F.xxhash64(*[F.col(c) for c in big.columns])
-    dealt = known.join(shares, key, "left").withColumn("_share", F.pmod(row, of).cast("int")).drop("_shares")
+    share = F.when(F.col("_shares").isNull(), F.lit(0)).otherwise(F.pmod(row, F.col("_shares")).cast("int"))
+    dealt = known.join(shares, key, "left").withColumn("_share", share).drop("_shares")
     copies = small.join(shares, key, "left").withColumn("_share", F.explode(F.sequence(F.lit(0), of - 1))).drop("_shares")
-    joined = dealt.join(copies, [key, "_share"], how).drop("_share")
+    # Each task keeps its part of the lookup table in a hash table, so the many probe rows are not sorted.
+    joined = dealt.join(copies.hint("shuffle_hash"), [key, "_share"], how).drop("_share")
     if how == "inner":
         return joined
     return joined.unionByName(big.where(F.col(key).isNull()), allowMissingColumns=True)

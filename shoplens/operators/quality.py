@@ -1,14 +1,17 @@
 """Data quality of the raw layer.
 
 Checks count violations rather than return a boolean, so a report says how bad a table is.
-All checks of one table are fused into one aggregate; reference checks reduce the child to one
-row per distinct value (with its row count) before the anti-join, so a hot value costs one row.
+All checks of one table are fused into one aggregate.  Where a table's key and the references to it
+are checked together, their values are grouped together too, without a join; single reference checks
+reduce the child to one row per distinct value (with its row count) before the anti-join.  Either way
+a hot value costs one row.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,15 +26,6 @@ MERGED_PARENT_ROWS = 1_000_000
 # ---------------------------------------------------------------- check primitives
 
 
-def unique_violations(df: DataFrame, cols: list[str]) -> DataFrame:
-    """One row ``violations`` = rows minus distinct values of ``cols`` (NULL counts as a value)."""
-    return (
-        df.groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("violations"))
-    )
-
-
 def not_null_violations(df: DataFrame, col: str) -> Column:
     return F.count_if(F.col(col).isNull())
 
@@ -45,6 +39,17 @@ def value_counts(child: DataFrame, col: str) -> DataFrame:
     return child.groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def value_usage(columns: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Per distinct ``value`` of several columns (NULL included), the number of rows that hold it in each of them.
+
+    ``columns`` names each count and its table and column.  With a key and all references to it, this tells
+    repeated keys and missing ones at once: every column is shuffled once, and nothing is sorted or joined.
+    """
+    rows = [df.select(F.col(col).alias("value"), F.lit(i).alias("_column")) for i, (df, col) in enumerate(columns.values())]
+    counts = [F.count_if(F.col("_column") == i).alias(name) for i, name in enumerate(columns)]
+    return reduce(DataFrame.unionByName, rows).groupBy("value").agg(*counts)
+
+
 def missing_references(child: DataFrame, col: str, parent: DataFrame, key: str, null_matches_null: bool) -> DataFrame:
     """Per distinct child value absent from the parent key: ``(value, rows)``.
 
@@ -120,43 +125,44 @@ def _unpivot(agg: DataFrame, ids: list[str]) -> DataFrame:
     ).select("r.*")
 
 
+def _key_checks(unique: str, table: DataFrame, key: str, references: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """The check ``unique`` of a table's key, which counts rows beyond the first of each value (NULL is one), and
+    those of ``references`` to it.  A NULL reference is missing unless the table holds a NULL key."""
+    usage = value_usage({unique: (table, key), **references})
+    own = F.col(unique)
+    violations = {unique: F.when(own > 0, own - 1)} | {check: F.when(own == 0, F.col(check)) for check in references}
+    return _unpivot(usage.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(check) for check, n in violations.items()]), list(violations))
+
+
 def quality_report(tables: dict[str, DataFrame], as_of: dt.date) -> DataFrame:
     """Run the 24 checks over raw rows (repeats included) and report each one:
     ``check_id, table_name, description, violations, passed``.  Nothing stops on a failure."""
     c, p, s = tables["customers"], tables["products"], tables["sessions"]
     e, o, i, q = tables["events"], tables["orders"], tables["order_items"], tables["searches"]
     midnight = F.lit(dt.datetime.combine(as_of, dt.time())).cast("timestamp_ntz")
+    clicks = q.where(F.col("clicked_product_id").isNotNull())
     parts = [
-        _row("DQ01", unique_violations(c, ["customer_id"])),
+        _key_checks("DQ01", c, "customer_id", {"DQ07": (s, "customer_id"), "DQ11": (e, "customer_id"), "DQ15": (o, "customer_id")}),
+        _key_checks("DQ03", p, "product_id", {"DQ19": (i, "product_id"), "DQ23": (clicks, "clicked_product_id")}),
+        _key_checks("DQ06", s, "session_id", {"DQ10": (e, "session_id"), "DQ14": (o, "session_id"), "DQ22": (q, "session_id")}),
+        _key_checks("DQ09", e, "event_id", {}),
+        _key_checks("DQ13", o, "order_id", {"DQ18": (i, "order_id")}),
+        _key_checks("DQ17", i, "order_item_id", {}),
+        _key_checks("DQ21", q, "search_id", {}),
         _unpivot(c.agg(not_null_violations(c, "customer_id").alias("DQ02")), ["DQ02"]),
-        _row("DQ03", unique_violations(p, ["product_id"])),
         _unpivot(
             p.agg(range_violations(F.col("price") > 0).alias("DQ04"), range_violations(F.col("stock") >= 0).alias("DQ05")),
             ["DQ04", "DQ05"],
         ),
-        _row("DQ06", unique_violations(s, ["session_id"])),
-        _row("DQ07", reference_violations(s, "customer_id", c, "customer_id", True)),
         _unpivot(s.agg(range_violations(F.col("session_start") <= midnight).alias("DQ08")), ["DQ08"]),
-        _row("DQ09", unique_violations(e, ["event_id"])),
-        _row("DQ10", reference_violations(e, "session_id", s, "session_id", True)),
-        _row("DQ11", reference_violations(e, "customer_id", c, "customer_id", True)),
         _row(
             "DQ12",
             o.agg(F.count(F.lit(1)).alias("n"))
             .unionByName(e.agg((-F.count_if(F.col("event_type") == "purchase")).alias("n")))
             .agg(F.abs(F.sum("n")).alias("violations")),
         ),
-        _row("DQ13", unique_violations(o, ["order_id"])),
-        _row("DQ14", reference_violations(o, "session_id", s, "session_id", True)),
-        _row("DQ15", reference_violations(o, "customer_id", c, "customer_id", True)),
         _unpivot(o.agg(range_violations(F.col("total_amount") >= 0).alias("DQ16")), ["DQ16"]),
-        _row("DQ17", unique_violations(i, ["order_item_id"])),
-        _row("DQ18", reference_violations(i, "order_id", o, "order_id", True)),
-        _row("DQ19", reference_violations(i, "product_id", p, "product_id", True)),
         _unpivot(i.agg(range_violations(F.col("quantity") > 0).alias("DQ20")), ["DQ20"]),
-        _row("DQ21", unique_violations(q, ["search_id"])),
-        _row("DQ22", reference_violations(q, "session_id", s, "session_id", True)),
-        _row("DQ23", reference_violations(q, "clicked_product_id", p, "product_id", False)),
         _unpivot(q.agg(range_violations(F.col("results_count") >= 0).alias("DQ24")), ["DQ24"]),
     ]
     rows = parts[0]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import date_key
 from shoplens.operators.joins import lookup_join
+from shoplens.operators.products import EVENTS_PER_TASK
 from shoplens.operators.ranking import dense_keys
 from shoplens.schemas import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_EVENTS, FACT_ORDER_ITEMS, FACT_ORDERS, FACT_SEARCHES, FACT_SESSIONS
 
@@ -94,14 +95,21 @@ def _key_map(dim: DataFrame, natural: str, surrogate: str) -> DataFrame:
     return dim.select(natural, surrogate)
 
 
+def _first_deliveries(df: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, whose rows are copies. Large tables are dealt by key before rows are compared: few are
+    copies, so comparing them within the read tasks too would sort the table twice for nothing."""
+    tasks = -(-df.count() // EVENTS_PER_TASK)
+    return (df.repartition(tasks, key) if tasks > 1 else df).dropDuplicates([key])
+
+
 def fact_sessions(sessions: DataFrame, dim_cust: DataFrame) -> DataFrame:
-    distinct = sessions.dropDuplicates(["session_id"])
+    distinct = _first_deliveries(sessions, "session_id")
     looked = lookup_join(distinct, _key_map(dim_cust, "customer_id", "customer_key"), "customer_id", source=sessions)
     return looked.withColumn("date_key", date_key("session_start")).select(*FACT_SESSIONS.column_names)
 
 
 def fact_events(events: DataFrame, dim_cust: DataFrame, dim_prod: DataFrame) -> DataFrame:
-    distinct = events.dropDuplicates(["event_id"])
+    distinct = _first_deliveries(events, "event_id")
     looked = lookup_join(distinct, _key_map(dim_cust, "customer_id", "customer_key"), "customer_id", source=events)
     looked = lookup_join(looked, _key_map(dim_prod, "product_id", "product_key"), "product_id", source=events)
     return looked.withColumn("date_key", date_key("event_timestamp")).select(*FACT_EVENTS.column_names)

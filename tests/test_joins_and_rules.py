@@ -35,6 +35,7 @@ def test_shuffled_lookup_equals_broadcast_lookup_and_spreads_rows(spark, plain_s
     rows = lambda df: sorted(map(str, df.select("id", "key", "value").collect()))
     dealt = lookup_join(big, small, "key", how, broadcast_limit=0, rows_per_task=100)
     assert rows(dealt) == rows(lookup_join(big, small, "key", how))
+    assert "ShuffledHashJoin" in dealt._jdf.queryExecution().executedPlan().toString()
     tasks = dealt.groupBy(F.spark_partition_id(), "key").count()
     most = {r.key: r["max(count)"] for r in tasks.groupBy("key").agg(F.max("count")).collect()}
     assert most["hot"] < 900 and most.get(None, 0) < 900

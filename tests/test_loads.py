@@ -185,6 +185,30 @@ def test_key_rules_read_the_staged_tables_and_not_the_landing_files(spark, tmp_p
     assert sorted(map(tuple, found)) == [("order_items", "duplicate_key:order_item_id", 2), ("order_items", "unknown_reference:order_id", 1)]
 
 
+def test_key_rules_join_no_tables_and_count_every_row(spark, monkeypatch):
+    empty = {name: spark.createDataFrame([], spec.schema) for name, spec in RAW_TABLES.items()}
+    # Made up: a session that comes five times, and two events and a search of a session that is not there.
+    rows = {"sessions": ["S1"] * 5 + ["S2"], "events": ["S1", "S9", "S9", None], "searches": ["S9", "S2"]}
+    made = {
+        name: spark.createDataFrame([(f"{name}{i}" if name != "sessions" else s, s) for i, s in enumerate(ids)], "id string, ref string")
+        for name, ids in rows.items()
+    }
+    tables = dict(empty)
+    for name, df in made.items():
+        key = RAW_TABLES[name].key
+        known = {key: F.col("id")} | ({} if name == "sessions" else {"session_id": F.col("ref")})
+        tables[name] = df.select(*[known.get(c.name, F.lit(None)).cast(c.dtype).alias(c.name) for c in RAW_TABLES[name].columns])
+    problems = raw_load.key_problems(tables)
+    assert "Join" not in problems._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, problems.collect())) == [
+        ("events", "unknown_reference:session_id", "S9", 2),
+        ("searches", "unknown_reference:session_id", "S9", 1),
+        ("sessions", "duplicate_key:session_id", "S1", 5),
+    ]
+    monkeypatch.setattr(raw_load, "COPIES_AT_ONCE", 2)
+    assert [tuple(r) for r in raw_load._repeated_keys(problems).collect()] == [("sessions", "S1", "duplicate_key:session_id")] * 5
+
+
 def test_layer_starts_with_empty_tables_and_keeps_filled_ones(spark, tmp_path):
     wh = Warehouse(spark, root=str(tmp_path / "wh"), prefix="t_layer")
     wh.replace(spark.createDataFrame([("O1",)], "order_id string"), "raw", "orders")
